@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.customers.prepare import IS_PLAUSIBLE, UPDATE_RECENCY, CustomerCleaner
-from marketloom.functions.expressions import exprs, literal, literal_array
+from marketloom.functions.expressions import exprs, literal, literal_array, quoted
 from marketloom.operators.ranking import latest
 from marketloom.operators.scaling import Scaler
 from marketloom.runtime import collect_at_most
@@ -44,17 +44,23 @@ class PersonaMatcher:
         return cls(cleaner, Scaler.fit(cleaner.prepare(profiles), PERSONA_MEASURES), collect_personas(personas))
 
     def assign(self, derived: DataFrame) -> DataFrame:
-        """Add the ``ASSIGNMENT`` columns to cleaned records. They are null for an implausible record."""
-        distances = [f"{self._distance(persona)} AS _to_{place}" for place, persona in enumerate(self.personas)]
-        options = ", ".join(
-            f"struct(rint(_to_{place} * 1e9) AS rounded, {place} AS place, _to_{place} AS distance)"
-            for place in range(len(self.personas))
-        )
+        """Add the ``ASSIGNMENT`` columns to cleaned records. They are null for an implausible record.
+
+        Distances are compared at 9 decimals, and ties go to the lower ``segment_id``.
+        """
+        measures = [name for name in PERSONA_MEASURES if self.scaler.varies(name)]
+        distances = {f"_to_{place}": self._distance(persona, measures) for place, persona in enumerate(self.personas)}
+        rounded = ", ".join(f"rint({distance} * 1e9)" for distance in distances)
+        nearest = f"int(array_position(array({rounded}), least({rounded}, double('inf')))) - 1"
         return (
-            derived.selectExpr("*", *distances)
-            .selectExpr("*", f"IF({IS_PLAUSIBLE}, array_min(array({options})), NULL) AS _nearest")
-            .selectExpr("*", *self.describe("_nearest.place"), "_nearest.distance AS distance")
-            .drop("_nearest", *(f"_to_{place}" for place in range(len(self.personas))))
+            derived.selectExpr("*", *(f"{self.scaler.scaled(name)} AS _z_{name}" for name in measures))
+            .selectExpr("*", *(f"{sql} AS {name}" for name, sql in distances.items()))
+            .selectExpr("*", f"IF({IS_PLAUSIBLE}, {nearest}, NULL) AS _place")
+            .selectExpr(
+                *map(quoted, derived.columns),
+                *self.describe("_place"),
+                f"get(array({', '.join(distances)}), _place) AS distance",
+            )
         )
 
     def assign_raw(self, records: DataFrame) -> DataFrame:
@@ -73,13 +79,8 @@ class PersonaMatcher:
     def _listed(self, column: str) -> str:
         return literal_array(persona[column] for persona in self.personas)
 
-    def _distance(self, persona: dict) -> str:
-        scales = {name: self.scaler.scales[name] for name in PERSONA_MEASURES}
-        squares = [
-            f"pow((coalesce({name}, {literal(scale.median)}) - {literal(persona[name])}) / {literal(scale.deviation)}, 2)"
-            for name, scale in scales.items()
-            if scale.deviation
-        ]
+    def _distance(self, persona: dict, measures: list[str]) -> str:
+        squares = (f"pow(_z_{name} - {literal(self.scaler.z_score(name, persona[name]))}, 2)" for name in measures)
         return f"sqrt({' + '.join(squares) or '0D'})"
 
 

@@ -5,7 +5,7 @@ from itertools import combinations
 from marketloom.customers.prepare import BOOKKEEPING, CAMPAIGNS, PURCHASES, SPENDING
 from marketloom.customers.reports import CHANNELS
 from marketloom.customers.segment_reports import PROFILE_METRICS
-from marketloom.operators.plain_sql import box_stats, correlations, density, histogram, long_form
+from marketloom.operators.plain_sql import box_stats, correlations, density, histogram, long_form, summary
 from marketloom.sources.tables import CUSTOMER, PERSONA_MEASURES
 
 _STORED = [name for name, kind in CUSTOMER.items() if kind != "string" and name not in ("customer_id", *BOOKKEEPING)]
@@ -88,6 +88,8 @@ FROM (SELECT *, max({_ENROLLED}) OVER () - {_ENROLLED} AS tenure_days FROM custo
 
 CUSTOMERS_SCALED_FEATURES = f"{_SCALED} SELECT * FROM scaled"
 
+CUSTOMERS_NUMERIC_SUMMARY = f"{_PREPARED}, {long_form('prepared', _NUMERIC)} {summary(_NUMERIC)}"
+
 CUSTOMERS_PREVIEW = f"""{_PREPARED}
 SELECT customer_id, (row_number() OVER (ORDER BY customer_id))::INT AS row_no, income, age, total_spending,
        total_purchases, total_campaigns, has_children

@@ -10,6 +10,7 @@ from marketloom.functions.expressions import day_first_date, finite, literal, qu
 from marketloom.operators.distributions import Distribution
 from marketloom.operators.profiling import numeric_columns, present_columns
 from marketloom.runtime import materialize
+from marketloom.sources.store import Fitted
 
 SPENDING = ("mnt_wines", "mnt_fruits", "mnt_meat_products", "mnt_fish_products", "mnt_sweet_products", "mnt_gold_prods")
 PURCHASES = ("num_deals_purchases", "num_web_purchases", "num_catalog_purchases", "num_store_purchases")
@@ -25,7 +26,7 @@ UPDATE_RECENCY = ("updated_at", "update_id")
 
 
 @dataclass(frozen=True)
-class CustomerCleaner:
+class CustomerCleaner(Fitted):
     """Everything needed to prepare a single record, so that later records are treated like the first."""
 
     median_income: float | None
@@ -41,7 +42,8 @@ class CustomerCleaner:
         cleaned["income"] = f"coalesce({finite('income')}, {literal(self.median_income)})"
         children = " + ".join(["0L", *present_columns(records, CHILDREN)])
         return (
-            records.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in cleaned.items() if name not in BOOKKEEPING))
+            records.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in cleaned.items()))
+            .drop(*BOOKKEEPING)
             .selectExpr(
                 "*",
                 f"int(try_subtract({self.reference_year}, year_birth)) AS age",

@@ -1,4 +1,7 @@
-"""Ready-made customer queries. Each takes a session and the folder that holds the source tables."""
+"""Ready-made customer queries. Each takes a session and the folder that holds the source tables.
+
+Queries that save what they fitted put it at ``model_path``, or else in a new folder under ``spark.checkpoint.dir``.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.customers import reports, segment_reports
 from marketloom.customers.personas import ASSIGNMENT, PersonaMatcher, migration
 from marketloom.customers.prepare import impute_keeping_outliers, prepare_customers
-from marketloom.customers.segments import SEGMENTS, CustomerSpace, PersonaSegments
+from marketloom.customers.segments import SEGMENTS, CustomerSpace, PersonaSegments, segments_with_outliers
+from marketloom.operators.profiling import numeric_columns, numeric_summary, preview
 from marketloom.runtime import fresh_folder
 from marketloom.sources.store import Table
 from marketloom.sources.tables import read_table
@@ -44,14 +48,23 @@ def customers_impute_keep_outliers(spark: SparkSession, folder: str) -> DataFram
     return impute_keeping_outliers(_profiles(spark, folder))
 
 
-def customers_scaled_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's features as z-scores, so that none dominates a distance."""
-    return _space(spark, folder).scaled()
+def customers_scaled_features(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Each customer's features as z-scores, so that none dominates a distance. Saves ``cleaner`` and ``scaler``."""
+    space, model_path = _space(spark, folder), model_path or fresh_folder(spark, "customer-scaling")
+    space.cleaner.save(spark, f"{model_path}/cleaner")
+    space.scaler.save(spark, f"{model_path}/scaler")
+    return space.scaled()
+
+
+def customers_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptive statistics after cleaning, derived columns included."""
+    prepared = customers_prepare(spark, folder)
+    return numeric_summary(prepared, numeric_columns(prepared, without=["customer_id"]))
 
 
 def customers_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The same first hundred prepared customers on every call."""
-    return reports.preview(customers_prepare(spark, folder))
+    return preview(customers_prepare(spark, folder).select("customer_id", *reports.PREVIEW_COLUMNS), ["customer_id"])
 
 
 def customers_histograms(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +116,11 @@ def segment_kmeans_fit(
     return Table(spark, model_path).read()
 
 
+def segment_kmeans_keep_outliers(spark: SparkSession, folder: str, segments: int = SEGMENTS) -> DataFrame:
+    """The segments that come out when nobody is dropped and only the stored numbers are used."""
+    return segments_with_outliers(_profiles(spark, folder), segments)
+
+
 def segment_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The evidence for choosing a number of segments between two and ten."""
     return _space(spark, folder).sweep()

@@ -20,12 +20,6 @@ PREVIEW_COLUMNS = ("income", "age", "total_spending", "total_purchases", "total_
 AGE_CELL, INCOME_CELL, SPENDING_CELL = 5, 5000, 100
 
 
-def preview(prepared: DataFrame, rows: int = 100) -> DataFrame:
-    """The customers with the smallest ids, so that every look shows the same ones."""
-    first = top_k(prepared.select("customer_id", *PREVIEW_COLUMNS), [], ["customer_id"], rows, "row_no")
-    return first.select("customer_id", "row_no", *PREVIEW_COLUMNS)
-
-
 def _money(prepared: DataFrame) -> Distribution:
     return Distribution.of(prepared, present_columns(prepared, list(HISTOGRAM_BINS)))
 

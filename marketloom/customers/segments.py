@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.customers.personas import PersonaMatcher, collect_personas
-from marketloom.customers.prepare import REFERENCE_YEAR, CustomerCleaner, feature_columns
+from marketloom.customers.prepare import REFERENCE_YEAR, CustomerCleaner, feature_columns, impute_keeping_outliers
 from marketloom.operators.kmeans import Clustering, closest, elbow, fit_kmeans, nearest_centre, refine_labels
 from marketloom.operators.points import Moments, Points, map_vectors, packed_points
 from marketloom.operators.scaling import Scaler
@@ -36,11 +36,6 @@ class SegmentModel:
     clustering: Clustering
     fit_seconds: float
 
-    def centres(self, spark: SparkSession) -> DataFrame:
-        fit = self.clustering
-        rows = zip(range(len(fit.centres)), fit.sizes.astype(int).tolist(), fit.errors.tolist(), fit.centres.tolist())
-        return literal_table(spark, rows, "segment int, customers bigint, squared_error double, centre array<double>")
-
     def assign(self, prepared: DataFrame) -> DataFrame:
         """Add each prepared customer's nearest ``segment``."""
         centres = self.clustering.centres
@@ -52,15 +47,15 @@ class SegmentModel:
         return map_vectors(vectors, len(self.scaler.columns), segment, "segment int")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        notes = {"cleaner": asdict(self.cleaner), "scaler": self.scaler.to_dict(), "fit_seconds": self.fit_seconds}
-        Table(spark, path).replace(self.centres(spark), notes)
+        notes = {"cleaner": asdict(self.cleaner), "scaler": asdict(self.scaler), "fit_seconds": self.fit_seconds}
+        Table(spark, path).replace(_centres_table(spark, self.clustering), notes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:
         centres, notes = Table(spark, path).read_with_notes()
         rows = sorted(centres.collect())
         fit = Clustering(*(np.array([row[name] for row in rows]) for name in ("centre", "customers", "squared_error")))
-        return cls(CustomerCleaner(**notes["cleaner"]), Scaler.from_dict(notes["scaler"]), fit, notes["fit_seconds"])
+        return cls(CustomerCleaner(**notes["cleaner"]), Scaler(**notes["scaler"]), fit, notes["fit_seconds"])
 
 
 @dataclass(frozen=True)
@@ -110,9 +105,7 @@ class CustomerSpace:
             seconds = time.perf_counter() - started
             log.info("k-means for k in %s over %d customers took %.2f s", list(fits), points.count, seconds)
             sweep = self._sweep_table(points, {k: fit for k, fit in fits.items() if k in ks})
-        nobody = Clustering(np.empty((0, self.width)), np.empty(0), np.empty(0))
-        chosen = fits[min(segments, max(fits))] if fits else nobody
-        return SegmentModel(self.cleaner, self.scaler, chosen, seconds), sweep
+        return SegmentModel(self.cleaner, self.scaler, fits[min(segments, max(fits))], seconds), sweep
 
     def _sweep_table(self, points: Points, fits: dict[int, Clustering]) -> DataFrame:
         rows = []
@@ -182,6 +175,25 @@ class PersonaSegments:
         return squared_silhouettes(self.members.df, "place", moments).drop("place")
 
 
+def segments_with_outliers(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 42) -> DataFrame:
+    """Centres of k-means over every customer's stored numbers, with no filter and no derived totals.
+
+    Set beside the usual segments, it shows how much outliers and the choice of features shape them. Segments are
+    numbered by rising income.
+    """
+    customers = measure(impute_keeping_outliers(profiles))
+    scaler = Scaler.fit(customers.df, customers.df.drop("customer_id").columns)
+    vectors = customers.bounding(customers.df.selectExpr("customer_id", f"{scaler.vector()} AS features"))
+    with packed_points(vectors, "customer_id", len(scaler.columns), seed=seed) as points:
+        fits = fit_kmeans(vectors, points, [segments], seed=seed, order_by=scaler.columns.index("income"))
+    return _centres_table(profiles.sparkSession, fits[max(fits)])
+
+
+def _centres_table(spark: SparkSession, fit: Clustering) -> DataFrame:
+    rows = zip(range(len(fit.centres)), fit.sizes.astype(int).tolist(), fit.errors.tolist(), fit.centres.tolist())
+    return literal_table(spark, rows, "segment int, customers bigint, squared_error double, centre array<double>")
+
+
 def _by_nearest(centres: np.ndarray) -> Labelling:
     return Labelling(len(centres), lambda block: nearest_centre(block.features, centres))
 

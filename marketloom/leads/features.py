@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from marketloom.functions.expressions import literal, literal_array
 from marketloom.leads.prepare import FLAGS, MEASURES
 from marketloom.runtime import collect_at_most, together
+from marketloom.sources.store import Fitted
 
 SCALED = (*MEASURES, "profile_completed_ord")
 PASSED = (*FLAGS, "is_professional")
@@ -19,7 +20,7 @@ MAX_CATEGORY_VALUES = 10_000
 
 
 @dataclass(frozen=True)
-class LeadEncoder:
+class LeadEncoder(Fitted):
     """Mean and deviation of the scaled columns, and the category values that have a feature of their own."""
 
     scales: dict[str, list[float | None]]
@@ -31,7 +32,9 @@ class LeadEncoder:
         moments = training.selectExpr(*(f"array(avg({name}), stddev_pop({name})) AS {name}" for name in SCALED))
         values = training.unpivot([], list(ONE_HOT), "name", "value").distinct()
         scales, found = together(
-            training.sparkSession, moments.first, lambda: collect_at_most(values, MAX_CATEGORY_VALUES, "category values")
+            training.sparkSession,
+            moments.first,
+            lambda: collect_at_most(values, MAX_CATEGORY_VALUES, "category values"),
         )
         skipped = 0 if keep_first else 1
         categories = {name: sorted(row.value for row in found if row.name == name)[skipped:] for name in ONE_HOT}

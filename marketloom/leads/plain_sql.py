@@ -2,9 +2,10 @@
 
 from marketloom.leads.features import ONE_HOT, PASSED, SCALED
 from marketloom.leads.prepare import CATEGORIES, FLAGS, MEASURES
-from marketloom.operators.plain_sql import box_stats, correlations, density, long_form
+from marketloom.operators.plain_sql import box_stats, correlations, density, long_form, summary
 
 _NUMERIC = [*SCALED, *PASSED, "status"]
+_CLIPPED = "least(greatest({0}, quantile_cont({0}, 0.01) OVER ()), quantile_cont({0}, 0.99) OVER ())"
 
 
 def _each(columns: tuple[str, ...], template: str) -> str:
@@ -26,9 +27,9 @@ filled AS (
 ),
 prepared AS (
     SELECT * EXCLUDE (turn) REPLACE (
-               {_each(MEASURES, "least(greatest({0}, quantile_cont({0}, 0.01) OVER ()), quantile_cont({0}, 0.99) OVER ())")}
+               {_each(MEASURES, _CLIPPED)}
            ),
-           CASE profile_completed WHEN 'Low' THEN 0 WHEN 'Medium' THEN 1 WHEN 'High' THEN 2 END AS profile_completed_ord,
+           list_position(['Low', 'Medium', 'High'], profile_completed) - 1 AS profile_completed_ord,
            (current_occupation = 'Professional')::INT AS is_professional,
            turn <= round(count(*) OVER (PARTITION BY status) / 5) AS is_test
     FROM filled
@@ -36,6 +37,17 @@ prepared AS (
 
 LEADS_PREPARE = f"{_PREPARED} SELECT * FROM prepared"
 
+LEADS_PREVIEW = f"""{_PREPARED}
+SELECT lead_id, (row_number() OVER (ORDER BY lead_id))::INT AS row_no, * EXCLUDE (lead_id, is_test)
+FROM prepared QUALIFY row_no <= 100
+"""
+
+LEADS_NUMERIC_SUMMARY = f"{_PREPARED}, {long_form('prepared', _NUMERIC)} {summary(_NUMERIC)}"
+
+LEADS_BOX_STATS_BEFORE_CLIPPING = f"""{_PREPARED}, {long_form("labelled", MEASURES)}, {box_stats("column_name")}
+SELECT * EXCLUDE (mean) FROM boxes
+"""
+
 LEADS_CV_FOLDS = f"""{_PREPARED}
 SELECT lead_id, status, ((row_number() OVER (PARTITION BY status ORDER BY md5(lead_id)) - 1) % 5)::INT AS fold
 FROM prepared WHERE NOT is_test

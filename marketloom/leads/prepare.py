@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from marketloom.functions.expressions import exprs, finite, literal, mapped, quo
 from marketloom.operators.distributions import Distribution
 from marketloom.operators.ranking import running_totals
 from marketloom.runtime import Sized, measure
+from marketloom.sources.store import Fitted
 
 MEASURES = ("age", "website_visits", "time_spent_on_website", "page_views_per_visit")
 CATEGORIES = ("current_occupation", "first_interaction", "profile_completed", "last_activity")
@@ -20,6 +22,9 @@ TEST_SHARE = 0.2
 FOLDS = 5
 CLIP_QUANTILES = (0.01, 0.99)
 
+# Listing the spellings is cheaper than Unicode case folding.
+_WAYS_TO_SAY_YES = ("1", *map("".join, product("yY", "eE", "sS")))
+
 
 def labelled_leads(leads: DataFrame) -> DataFrame:
     """One row per lead whose outcome is known."""
@@ -29,7 +34,7 @@ def labelled_leads(leads: DataFrame) -> DataFrame:
 def encode_text(leads: DataFrame) -> DataFrame:
     """Name missing categories, turn the flags into 0 and 1, and derive the two coded columns. Nothing is fitted."""
     rewritten = {name: f"coalesce({name}, 'Unknown')" for name in CATEGORIES}
-    rewritten |= {name: f"IF(lower(trim({name})) IN ('yes', '1'), 1, 0)" for name in FLAGS}
+    rewritten |= {name: f"IF(trim({name}) IN {_WAYS_TO_SAY_YES}, 1, 0)" for name in FLAGS}
     return _rewrite(leads, rewritten).selectExpr(
         "*",
         f"{mapped('profile_completed', PROFILE_LEVELS)} AS profile_completed_ord",
@@ -42,7 +47,7 @@ def _rewrite(leads: DataFrame, rewritten: dict[str, str]) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class LeadCleaner:
+class LeadCleaner(Fitted):
     """The medians and clip bounds of the measures, kept so that new leads are treated like the past ones."""
 
     medians: dict[str, float]
@@ -97,4 +102,5 @@ class PreparedLeads:
         """Medians and bounds come from all labelled leads unless ``fit_on_training`` keeps the test leads out."""
         split = measure(split_leads(labelled_leads(leads), test_share))
         cleaner = LeadCleaner.fit(split.df.where("NOT is_test") if fit_on_training else split.df)
-        return cls(cleaner, split.bounding(cleaner.clean(split.df).selectExpr("* EXCEPT (is_test, fold)", "is_test", "fold")))
+        cleaned = cleaner.clean(split.df).selectExpr("* EXCEPT (is_test, fold)", "is_test", "fold")
+        return cls(cleaner, split.bounding(cleaned))

@@ -1,6 +1,6 @@
 """Ready-made lead queries. Each takes a session and the folder that holds the source tables.
 
-Queries that save a model put it at ``model_path``, or else in a new folder under ``spark.checkpoint.dir``.
+Queries that save what they fitted put it at ``model_path``, or else in a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from marketloom.functions.expressions import literal
 from marketloom.leads import reports
 from marketloom.leads.features import LeadEncoder
 from marketloom.leads.models import BALANCED_FOREST, LeadModel, LeadStudy
-from marketloom.leads.prepare import PreparedLeads, clean_leads, encode_text, labelled_leads, split_leads
+from marketloom.leads.prepare import MEASURES, PreparedLeads, clean_leads, encode_text, labelled_leads, split_leads
+from marketloom.operators.distributions import Distribution
 from marketloom.operators.joins import stack
-from marketloom.operators.profiling import common_values, text_columns
+from marketloom.operators.profiling import common_values, numeric_columns, numeric_summary, preview, text_columns
 from marketloom.runtime import fresh_folder, together
 from marketloom.sources.tables import read_table
 
@@ -34,9 +35,27 @@ def _saved(spark: SparkSession, model: LeadModel, model_path: str | None) -> Lea
     return model.save(model_path or fresh_folder(spark, "lead-model"))
 
 
-def leads_prepare(spark: SparkSession, folder: str) -> DataFrame:
-    """Leads with gaps filled, outliers clipped, text encoded and a fifth of each class held out."""
-    return PreparedLeads.of(_leads(spark, folder)).leads.df.drop("fold")
+def leads_prepare(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Leads with gaps filled, outliers clipped, text encoded and a fifth of each class held out. Saves ``cleaner``."""
+    prepared = PreparedLeads.of(_leads(spark, folder))
+    prepared.cleaner.save(spark, f"{model_path or fresh_folder(spark, 'lead-preparation')}/cleaner")
+    return prepared.leads.df.drop("fold")
+
+
+def leads_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The same first hundred cleaned leads on every call."""
+    return preview(clean_leads(_leads(spark, folder)), ["lead_id"])
+
+
+def leads_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptive statistics of the numeric columns after cleaning."""
+    cleaned = clean_leads(_leads(spark, folder))
+    return numeric_summary(cleaned, numeric_columns(cleaned))
+
+
+def leads_box_stats_before_clipping(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot figures of age and site activity as recorded, which show the outliers that clipping tames."""
+    return Distribution.of(labelled_leads(_leads(spark, folder)), MEASURES).box_stats().drop("mean")
 
 
 def leads_cv_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,10 +63,15 @@ def leads_cv_folds(spark: SparkSession, folder: str) -> DataFrame:
     return _split(spark, folder).where("NOT is_test").drop("is_test")
 
 
-def leads_feature_matrix(spark: SparkSession, folder: str, keep_first: bool = False) -> DataFrame:
-    """What the models see of each lead, one row per feature."""
-    prepared = leads_prepare(spark, folder)
-    return LeadEncoder.fit(prepared.where("NOT is_test"), keep_first).long_form(prepared)
+def leads_feature_matrix(
+    spark: SparkSession, folder: str, keep_first: bool = False, model_path: str | None = None
+) -> DataFrame:
+    """What the models see of each lead, one row per feature. Saves ``cleaner`` and ``encoder``."""
+    model_path = model_path or fresh_folder(spark, "lead-preparation")
+    prepared = leads_prepare(spark, folder, model_path)
+    encoder = LeadEncoder.fit(prepared.where("NOT is_test"), keep_first)
+    encoder.save(spark, f"{model_path}/encoder")
+    return encoder.long_form(prepared)
 
 
 def leads_value_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,8 +127,9 @@ def lead_pruned_tree_scores(
     """Scores of a saved tree, pruned at ``alpha`` or else at the strength that validation chose."""
     study = _study(spark, folder)
     tree = _saved(spark, study.pruned_tree(alpha), model_path)
+    used_alpha = f"{literal(tree.made_with['alpha'])} AS alpha"
     return study.leaf_scores(tree).selectExpr(
-        "lead_id", "status", "is_test", f"{literal(tree.made_with['alpha'])} AS alpha", "leaf", "probability", "predicted"
+        "lead_id", "status", "is_test", used_alpha, "leaf", "probability", "predicted"
     )
 
 
@@ -133,6 +158,18 @@ def lead_forest_search(spark: SparkSession, folder: str, model_path: str | None
     return trials
 
 
+def lead_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What pruning, bagging and class weights each gain: the four untuned models on the held-out leads."""
+    study = _study(spark, folder)
+    training = {
+        "full_tree": study.full_tree,
+        "pruned_tree": study.pruned_tree,
+        "forest": study.forest,
+        "balanced_forest": lambda: study.forest(BALANCED_FOREST),
+    }
+    return study.tally(dict(zip(training, together(spark, *training.values())))).comparison()
+
+
 def lead_feature_importance(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """What drives conversion according to the pruned tree and the forest, both saved under ``model_path``."""
     study, model_path = _study(spark, folder), model_path or fresh_folder(spark, "lead-models")

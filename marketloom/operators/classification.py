@@ -113,7 +113,8 @@ class ScoreTally:
     def priority_bands(self) -> DataFrame:
         """Size, conversion rate and mean score of each band, empty ones included."""
         bands = [*BANDS, _LOWEST_BAND]
-        amounts = {"leads": "positives + negatives", "converted": "positives", "mass": "score * (positives + negatives)"}
+        cases = "(positives + negatives)"
+        amounts = {"leads": cases, "converted": "positives", "mass": f"score * {cases}"}
         sums = [
             f"sum(IF({priority_band('score')} = '{band}', {amount}, 0)) AS {band}_{name}"
             for band in bands

@@ -21,6 +21,14 @@ _FENCE_TOLERANCE = 1e-9
 _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
 
+# The mean is held within the range so that, for a constant column, it is exactly the constant.
+_LOCATION = (
+    "sum(IF(value IS NULL, 0, weight)) AS n",
+    "least(greatest(sum(value * weight) / sum(IF(value IS NULL, NULL, weight)), min(value)), max(value)) AS mean",
+    "min(value) AS minimum",
+    "max(value) AS maximum",
+)
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -36,16 +44,14 @@ class Distribution:
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
         """Count the values of ``columns``, keyed by ``column_name`` and by ``by``. Null groups are left out."""
-        for group in by:
-            df = df.where(f"{quoted(group)} IS NOT NULL")
         values = ", ".join(f"double({quoted(name)})" for name in columns)
-        counts = (
+        counts = measure(
             df.selectExpr(*by, f"posexplode(array({values})) AS (_column, value)")
             .groupBy("_column", *by, F.expr(f"{finite('value')} AS value"))
             .count()
             .selectExpr(f"{literal_array(columns)}[_column] AS column_name", *by, "value", "count AS weight")
         )
-        return cls(measure(counts), ("column_name", *by))
+        return cls(counts.bounding(counts.df.dropna(subset=list(by))) if by else counts, ("column_name", *by))
 
     def filled(self, fillers: Mapping[str, float | None]) -> Distribution:
         """The distribution after each column's missing values have become its filler."""
@@ -63,53 +69,39 @@ class Distribution:
         return lookup(self._present, statistics, self.keys)
 
     def quantiles(self, **probabilities: float) -> DataFrame:
-        """``n``, ``mean`` and the named exact, linearly interpolated quantiles of each group that has values."""
-        ranked = running_totals(self.counts.bounding(self._present), self.keys, ["value"], seen="weight")
-        aggregates = ["sum(weight) AS n", "sum(value * weight) / sum(weight) AS mean"]
+        """The named exact, linearly interpolated quantiles of each group that has values.
+
+        Beside them stand ``n``, ``mean``, ``minimum``, ``maximum``, the number of ``missing`` values and ``scatter``,
+        the sum of squared distances from the mean.
+        """
+        amounts = {"seen": "IF(value IS NULL, 0, weight)", "mass": "coalesce(value * weight, 0D)"}
+        scatter = "sum(weight * pow(value - try_divide(mass_total, seen_total), 2))"
+        aggregates = [
+            *_LOCATION,
+            "sum(IF(value IS NULL, weight, 0)) AS missing",
+            f"IF(min(value) = max(value), 0D, {scatter}) AS scatter",
+        ]
         for name, probability in probabilities.items():
             place = f"{literal(float(probability))} * (seen_total - 1)"
             below, above = (f"min(IF(seen > {edge}({place}), value, NULL))" for edge in ("floor", "ceil"))
             aggregates.append(f"{below} + ({above} - {below}) * max({place} - floor({place})) AS {name}")
-        return ranked.groupBy(*self.keys).agg(*exprs(*aggregates))
+        ranked = running_totals(self.counts, self.keys, ["value"], **amounts)
+        return ranked.groupBy(*self.keys).agg(*exprs(*aggregates)).where("n > 0")
 
     def medians(self) -> dict[str, float]:
         """The median of each column that has values, for a distribution without groups."""
         if len(self.keys) > 1:
             raise ValueError("medians of groups stay in a table: use quantiles()")
-        return {row.column_name: row.median for row in self.quantiles(median=0.5).collect()}
-
-    def moments(self) -> DataFrame:
-        """``n``, ``mean``, ``minimum``, ``maximum`` and ``scatter``, the sum of squared distances from the mean."""
-        location = self._present.groupBy(*self.keys).agg(
-            *exprs(
-                "sum(weight) AS n",
-                "least(greatest(sum(value * weight) / sum(weight), min(value)), max(value)) AS mean",
-                "min(value) AS minimum",
-                "max(value) AS maximum",
-            )
-        )
-        scatter = F.expr("sum(weight * (value - mean) * (value - mean)) AS scatter")
-        return self._beside(location).groupBy(*location.columns).agg(scatter)
+        return dict(self.quantiles(median=0.5).select("column_name", "median").collect())
 
     def summary(self) -> DataFrame:
         """Count, mean, sample standard deviation, range and quartiles."""
-        quartiles = self.quantiles(**QUARTILES)
-        return (
-            self._beside(quartiles)
-            .groupBy(*quartiles.columns)
-            .agg(
-                *exprs(
-                    "sqrt(try_divide(sum(weight * (value - mean) * (value - mean)), n - 1)) AS std",
-                    "min(value) AS minimum",
-                    "max(value) AS maximum",
-                )
-            )
-            .select(*self.keys, "n", "mean", "std", "minimum", *QUARTILES, "maximum")
-        )
+        spread = "sqrt(try_divide(scatter, n - 1)) AS std"
+        return self.quantiles(**QUARTILES).selectExpr(*self.keys, "n", "mean", spread, "minimum", *QUARTILES, "maximum")
 
     def box_stats(self) -> DataFrame:
         """Count, mean, quartiles, the outermost values within 1.5 interquartile ranges, and the number beyond."""
-        quartiles = self.quantiles(**QUARTILES)
+        quartiles = self.quantiles(**QUARTILES).select(*self.keys, "n", "mean", *QUARTILES)
         reach, slack = f"{literal(_WHISKER_REACH)} * (q3 - q1)", literal(_FENCE_TOLERANCE)
         inside = f"value BETWEEN q1 - {reach} - {slack} AND q3 + {reach} + {slack}"
         return (
@@ -157,9 +149,12 @@ class Distribution:
         Values are pooled into narrow cells, and a cell adds only to the grid points that its kernel reaches.
         """
         overhang = f"{literal(float(margin))} * bandwidth"
+        location = self._present.groupBy(*self.keys).agg(*exprs(*_LOCATION))
         grids = (
-            self.moments()
-            .where("maximum > minimum AND scatter > 0")
+            self._beside(location)
+            .groupBy(*location.columns)
+            .agg(F.expr("sum(weight * pow(value - mean, 2)) AS scatter"))
+            .where("scatter > 0")
             .selectExpr("*", "sqrt(try_divide(scatter, n - 1)) * pow(n, -0.2D) AS bandwidth")
             .selectExpr(*self.keys, "n", "bandwidth", f"minimum - {overhang} AS low", f"maximum + {overhang} AS high")
         )

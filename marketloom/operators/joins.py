@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +94,22 @@ def _to_tiles(rows: DataFrame, grid: Sized, key: str, own: str, other: str) -> D
     )
 
 
+def meet_in_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    block: str,
+    tasks: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run ``work`` on the rows of both sides that share a ``block`` number. The caller bounds the blocks' size.
+
+    Blocks are dealt to tasks by number rather than by hash, so no task gets two while another gets none.
+    """
+    left, right = (side.toDF(*side.columns).repartitionById(tasks, block).groupBy(block) for side in (left, right))
+    return left.cogroup(right).applyInArrow(lambda lefts, rights: work(lefts, rights), schema)
+
+
 def keep_frequent(rows: Sized, key: str, minimum: int) -> Sized:
     """The rows whose ``key`` occurs at least ``minimum`` times."""
     if rows.fits_window:

@@ -14,6 +14,13 @@ def long_form(table: str, columns: Sequence[str], keep: str = "") -> str:
     return f"vals AS (SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE isfinite(v))"
 
 
+def summary(columns: Sequence[str]) -> str:
+    return f"""
+SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS minimum,
+       quantile_cont(v, 0.25) AS q1, median(v) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS maximum
+FROM (SELECT unnest({list(columns)}) AS column_name) LEFT JOIN vals USING (column_name) GROUP BY column_name"""
+
+
 def box_stats(keys: str) -> str:
     return f"""
 boxes AS (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType, StructField
 
-from marketloom.functions.expressions import exprs, finite, literal, literal_array, quoted
+from marketloom.functions.expressions import exprs, finite, literal_array, quoted
 from marketloom.operators.distributions import Distribution
 from marketloom.operators.ranking import top_k
 from marketloom.runtime import literal_table
@@ -27,6 +27,11 @@ def present_columns(df: DataFrame, wanted: Sequence[str]) -> list[str]:
     return [name for name in wanted if name in df.columns]
 
 
+def preview(df: DataFrame, keys: Sequence[str], rows: int = 100) -> DataFrame:
+    """The rows with the smallest keys, numbered in ``row_no``, so that every look shows the same ones."""
+    return top_k(df, [], keys, rows, "row_no").select(*keys, "row_no", *df.drop(*keys).columns)
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column with its type and its exact numbers of missing and of distinct values."""
     fields = list(enumerate(df.schema, start=1))

@@ -22,7 +22,8 @@ def running_totals(rows: DataFrame | Sized, keys: Sequence[str], order: Order, *
     """
     rows = measure(rows)
     if rows.fits_window:
-        totals = {f"{name}_total": F.expr(f"sum({sql})").over(Window.partitionBy(*keys)) for name, sql in amounts.items()}
+        whole_group = Window.partitionBy(*keys)
+        totals = {f"{name}_total": F.expr(f"sum({sql})").over(whole_group) for name, sql in amounts.items()}
         return rows.df.withColumns(_sums_so_far(keys, order, amounts) | totals)
 
     # Range bounds come from a sample, so the cut is stored before it is read twice.

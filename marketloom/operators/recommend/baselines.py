@@ -34,12 +34,14 @@ class Baselines:
         spark = ratings.sparkSession
         # Unless a key could swamp a task, one partitioning per side serves all passes and saves their shuffles.
         is_even = deviations.rows <= TASK_ROWS.of(spark)
-        by_key = {key: ratings.repartition(task_count(spark, 0), key) if is_even else ratings for key in (user, product)}
+        tasks = task_count(spark, deviations.rows)
+        by_key = {key: ratings.repartition(tasks, key) if is_even else ratings for key in (user, product)}
 
         fitted: dict[str, Sized] = {}
         for passes_left in reversed(range(passes)):
             for key, other, damping in ((product, user, product_damping), (user, product, user_damping)):
-                rows = lookup(by_key[key], fitted[other], [other]) if fitted else by_key[key].selectExpr("*", "0D AS bias")
+                rows = by_key[key]
+                rows = lookup(rows, fitted[other], [other]) if fitted else rows.selectExpr("*", "0D AS bias")
                 means = exprs("count(*) AS n_ratings", f"sum(deviation - bias) / ({damping} + count(*)) AS bias")
                 biases = rows.groupBy(key).agg(*means)
                 can_wait = passes_left and key in fitted and fitted[key].fits_broadcast

@@ -63,7 +63,8 @@ class Twins:
         have a similarity of their own, so each of them, like the entity itself, makes room for one more.
         """
         sizes = self.members.df.where("position = 1").selectExpr("twin AS other_twin", "position_total")
-        related = materialize(lookup(self.sums.df.select("twin", "other_twin"), self.members.bounding(sizes), ["other_twin"]))
+        related = self.sums.df.select("twin", "other_twin")
+        related = materialize(lookup(related, self.members.bounding(sizes), ["other_twin"]))
         known = self.with_twin(acquainted, "neighbour", "other_twin").groupBy("entity", "other_twin").count()
         wanted = (
             tiled_join(self.members.df.select("entity", "twin"), related, "twin")

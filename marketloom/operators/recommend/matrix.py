@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from marketloom.functions.expressions import literal
 from marketloom.operators.joins import lookup
 from marketloom.operators.ranking import numbered
 from marketloom.runtime import Sized, measure
@@ -51,7 +52,9 @@ class RatingMatrix:
 
     @property
     def training(self) -> Sized:
-        return self.cells.bounding(self.cells.df.where("NOT is_test").select(*CELL, "rating"))
+        """The cells to learn from, with their ``rating`` and its ``deviation`` from their mean."""
+        deviation = f"rating - {literal(self.training_mean)} AS deviation"
+        return self.cells.bounding(self.cells.df.where("NOT is_test").selectExpr(*CELL, "rating", deviation))
 
     @property
     def test(self) -> DataFrame:
@@ -67,7 +70,8 @@ class RatingMatrix:
     def with_id(self, rows: DataFrame, side: str, role: str | None = None) -> DataFrame:
         """Replace ``<role>_no`` by ``<role>_id``, where the role is played by a user or a product."""
         role, ids = role or side, self.ids(side)
-        return lookup(rows, ids.bounding(ids.df.toDF(f"{role}_id", f"{role}_no")), [f"{role}_no"], "left").drop(f"{role}_no")
+        in_role = ids.bounding(ids.df.toDF(f"{role}_id", f"{role}_no"))
+        return lookup(rows, in_role, [f"{role}_no"], "left").drop(f"{role}_no")
 
     def with_ids(self, rows: DataFrame) -> DataFrame:
         return self.with_id(self.with_id(rows, "user"), "product")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from marketloom.functions.expressions import billionths, exprs, literal, literal_array
 from marketloom.operators.joins import lookup, stack, tiled_join
 from marketloom.operators.ranking import top_k
+from marketloom.operators.recommend.baselines import Baselines
 from marketloom.operators.recommend.hubs import Twins
 from marketloom.operators.recommend.matrix import CELL, other_side
-from marketloom.operators.recommend.similarity import MEASURES, pair_sums, sums_for
+from marketloom.operators.recommend.similarity import MEASURES, PACKED_KEY, STRUCT_KEY, PairKey, pair_sums, sums_for
 from marketloom.runtime import Sized, materialize, measure, together
 from marketloom.settings import HUB_ROWS
 
@@ -50,26 +51,31 @@ class Neighbourhood:
     ratings: Sized
     ordinary: DataFrame
     sums: DataFrame
+    pair_key: PairKey
     max_pairs: float
     twins: Twins | None
     measures: tuple[str, ...]
 
     @classmethod
     def of(cls, training: Sized, side: str, measures: Sequence[str] = ("cosine",)) -> Neighbourhood:
-        ratings = training.bounding(seen_from(side, training.df))
+        if "pearson_baseline" in measures:
+            training = Baselines.fit(training, *CELL).residuals(training.df)
+        ratings = training.bounding(seen_from(side, training.df.drop("deviation")))
         is_hub = f"count > {HUB_ROWS.of(training.df.sparkSession)}"
         raters = measure(
-            ratings.df.groupBy("counterpart").count(),
+            ratings.df.groupBy("counterpart").agg(*exprs("count(*) AS count", "max(entity) AS highest")),
             hubs=f"count_if({is_hub})",
             pairs=f"coalesce(sum(IF({is_hub}, 0, double(count) * count)), 0)",
+            is_narrow=f"max(highest) < {1 << 31}",
         )
-        pairs = raters.observed["pairs"]
-        if not raters.observed["hubs"]:
-            return cls(ratings, ratings.df, pair_sums(ratings.df, measures), pairs, None, tuple(measures))
-        hubs = measure(raters.df.where(is_hub).select("counterpart"))
-        ordinary = materialize(lookup(ratings.df, hubs, ["counterpart"], "left_anti"))
-        sums = materialize(pair_sums(ordinary, measures))
-        return cls(ratings, ordinary, sums, pairs, Twins.of(ratings.df, hubs, measures), tuple(measures))
+        key = PACKED_KEY if raters.observed["is_narrow"] else STRUCT_KEY
+        ordinary, twins = ratings.df, None
+        if raters.observed["hubs"]:
+            twins = Twins.of(ratings.df, measure(raters.df.where(is_hub).select("counterpart")), measures)
+            ordinary = materialize(lookup(ratings.df, twins.hubs, ["counterpart"], "left_anti"))
+        sums = pair_sums(ordinary, measures, key=key)
+        sums = materialize(sums) if twins else sums
+        return cls(ratings, ordinary, sums, key, raters.observed["pairs"], twins, tuple(measures))
 
     @property
     def _formulas(self) -> list[str]:
@@ -83,7 +89,8 @@ class Neighbourhood:
     def _scored(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_common`` and the similarities to pairs of ``entity`` and ``neighbour``, dropping strangers."""
         keyed = pairs.selectExpr("*", "least(entity, neighbour) AS a", "greatest(entity, neighbour) AS b")
-        summed = keyed.join(self.sums.hint("merge"), ["a", "b"], "left")
+        sums = self.sums.drop("a", "b").hint("merge")
+        summed = keyed.selectExpr("*", f"{self.pair_key.of_pair} AS pair").join(sums, "pair", "left").drop("pair")
         if self.twins:
             summed = self.twins.add_hub_sums(summed, sums_for(self.measures))
         return summed.where("n_common > 0 OR a = b").selectExpr(*pairs.columns, "n_common", *self._formulas)
@@ -145,7 +152,9 @@ def weighted_means(candidates: DataFrame, settings: Mapping[str | int, KnnSettin
     )
 
 
-def knn_estimates(training: Sized, targets: DataFrame, settings: Mapping[str | int, KnnSetting], fallback: str) -> DataFrame:
+def knn_estimates(
+    training: Sized, targets: DataFrame, settings: Mapping[str | int, KnnSetting], fallback: str
+) -> DataFrame:
     """Each of the distinct ``targets`` once per ``model``, with ``estimate``, ``neighbours`` and ``is_fallback``.
 
     ``fallback`` is SQL over the targets' columns for the estimate to give when neighbours are too few.

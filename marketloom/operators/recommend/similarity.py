@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,19 @@ MEASURES = {
 }
 
 
+class PairKey(NamedTuple):
+    """SQL that makes one value of a pair's ``a`` and ``b``, and SQL that takes each back out of that ``pair``."""
+
+    of_pair: str
+    a: str
+    b: str
+
+
+# Spark sorts and hashes one integer much faster than a struct, but both numbers must be below 2 ** 31.
+PACKED_KEY = PairKey("shiftleft(a, 32) + b", "shiftright(pair, 32)", "pair & 4294967295")
+STRUCT_KEY = PairKey("struct(a, b)", "pair.a", "pair.b")
+
+
 def sums_for(measures: Sequence[str]) -> list[str]:
     """The names of the sums that the measures are made of."""
     if unknown := set(measures) - set(MEASURES):
@@ -48,10 +62,13 @@ def sums_for(measures: Sequence[str]) -> list[str]:
     return [name for name in _TERMS if name in used]
 
 
-def pair_sums(ratings: DataFrame, measures: Sequence[str], pairs: str = "a < b") -> DataFrame:
+def pair_sums(
+    ratings: DataFrame, measures: Sequence[str], pairs: str = "a < b", key: PairKey | None = None
+) -> DataFrame:
     """The sums for the entities ``a`` and ``b`` that share a counterpart and meet the condition ``pairs``.
 
     The raters of a crowded counterpart meet in tiles, spread over the cluster, and are summed before the next shuffle.
+    With a ``key``, the result is partitioned by it and holds it as ``pair``.
     """
     values = [name for name in ("rating", "residual") if name in ratings.columns]
     left, right = (
@@ -59,7 +76,11 @@ def pair_sums(ratings: DataFrame, measures: Sequence[str], pairs: str = "a < b")
         for side in "ab"
     )
     sums = exprs(*(f"sum({_TERMS[name]}) AS {name}" for name in sums_for(measures)))
-    return tiled_join(left, right, "counterpart").where(pairs).groupBy("a", "b").agg(*sums)
+    met = tiled_join(left, right, "counterpart").where(pairs)
+    if key is None:
+        return met.groupBy("a", "b").agg(*sums)
+    summed = met.groupBy(*exprs(f"{key.of_pair} AS pair")).agg(*sums)
+    return summed.selectExpr("*", f"{key.a} AS a", f"{key.b} AS b")
 
 
 def all_similarities(ratings: DataFrame, measures: Sequence[str]) -> DataFrame:

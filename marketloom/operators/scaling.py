@@ -2,64 +2,63 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import finite, literal, quoted
 from marketloom.operators.distributions import Distribution
+from marketloom.sources.store import Fitted
 
 
 @dataclass(frozen=True)
-class ColumnScale:
-    """A column's median, and its mean and population standard deviation once gaps hold that median."""
+class Scaler(Fitted):
+    """Each column's median, and its mean and population standard deviation once gaps hold that median.
 
-    median: float | None = None
-    mean: float | None = None
-    deviation: float = 0.0
+    A column that was constant or empty at fitting time scales to 0.
+    """
 
-
-@dataclass(frozen=True)
-class Scaler:
-    """Turns columns into z-scores. A column that was constant or empty at fitting time becomes 0."""
-
-    scales: dict[str, ColumnScale]
+    columns: list[str]
+    medians: dict[str, float]
+    means: dict[str, float]
+    deviations: dict[str, float]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
-        values = Distribution.of(df, columns)
-        medians = values.medians()
-        fitted = {
-            row.column_name: ColumnScale(medians[row.column_name], row.mean, math.sqrt(row.scatter / row.n))
-            for row in values.filled(medians).moments().collect()
-        }
-        return cls({name: fitted.get(name, ColumnScale()) for name in columns})
-
-    @property
-    def columns(self) -> list[str]:
-        return list(self.scales)
+        # The filled values all equal the median, so they pool with the present ones without another pass.
+        fitted = (
+            Distribution.of(df, columns)
+            .quantiles(median=0.5)
+            .selectExpr("*", "missing / (n + missing) AS filled", "median - mean AS gap")
+            .selectExpr(
+                "column_name",
+                "median",
+                "mean + filled * gap AS mean",
+                "sqrt((1 - filled) * (scatter / n + filled * gap * gap)) AS deviation",
+            )
+            .collect()
+        )
+        by_column = ({row.column_name: row[name] for row in fitted} for name in ("median", "mean", "deviation"))
+        return cls(list(columns), *by_column)
+
+    def varies(self, name: str) -> bool:
+        return bool(self.deviations.get(name))
+
+    def z_score(self, name: str, value: float) -> float:
+        return (value - self.means[name]) / self.deviations[name]
 
     def scaled(self, name: str) -> str:
         """SQL for the z-score of one column."""
-        scale = self.scales[name]
-        if not scale.deviation:
+        if not self.varies(name):
             return "0D"
-        filled = f"coalesce({finite(quoted(name))}, {literal(scale.median)})"
-        return f"({filled} - {literal(scale.mean)}) / {literal(scale.deviation)}"
+        filled = f"coalesce({finite(quoted(name))}, {literal(self.medians[name])})"
+        return f"({filled} - {literal(self.means[name])}) / {literal(self.deviations[name])}"
 
     def vector(self) -> str:
         """SQL for all z-scores as one array."""
-        return f"array({', '.join(map(self.scaled, self.scales))})"
+        return f"array({', '.join(map(self.scaled, self.columns))})"
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns followed by the z-scores, each under its column's name."""
-        return df.selectExpr(*keep, *(f"{self.scaled(name)} AS {quoted(name)}" for name in self.scales))
-
-    def to_dict(self) -> dict:
-        return {name: asdict(scale) for name, scale in self.scales.items()}
-
-    @classmethod
-    def from_dict(cls, saved: dict) -> Scaler:
-        return cls({name: ColumnScale(**scale) for name, scale in saved.items()})
+        return df.selectExpr(*keep, *(f"{self.scaled(name)} AS {quoted(name)}" for name in self.columns))

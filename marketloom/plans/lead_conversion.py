@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.leads.models import FOREST_TREES, PLAIN_FOREST, SEARCH_TRIALS, LeadModel, LeadStudy
-from marketloom.operators.classification import METRICS, ScoreTally
-from marketloom.operators.joins import stack
+from marketloom.leads.models import FOREST_TREES, SEARCH_TRIALS, ForestSetting, LeadModel, LeadStudy
+from marketloom.operators.classification import METRICS
 from marketloom.plans.exploration import lead_reports, rounded, write_reports
 from marketloom.plans.ingest import load_source
 from marketloom.runtime import fresh_folder, materialize, together
@@ -36,26 +35,22 @@ def run_lead_conversion(
         return tree
 
     def tuned_forest() -> LeadModel:
-        setting = PLAIN_FOREST
+        setting = ForestSetting(trees=trees)
         if trials:
-            searched, setting = study.search_forests(trials, trees)
+            searched, setting = study.search_forests(trials, setting)
             Table(spark, f"{output}/forest_search").replace(searched)
-        return study.forest(setting, trees).save(f"{output}/models/random_forest")
+        return study.forest(setting).save(f"{output}/models/random_forest")
 
     tree, _ = together(spark, tuned_tree, lambda: write_reports(spark, output, lead_reports(study.prepared.leads.df)))
     forest = tuned_forest()
-    tally = ScoreTally.of(
-        stack(
-            study.test_scores(model).selectExpr(f"'{name}' AS model", "status AS label", "probability AS score")
-            for name, model in (("decision_tree", tree), ("random_forest", forest))
-        )
-    )
+    tally = study.tally({"decision_tree": tree, "random_forest": forest})
     sizes = ("tp + fp + fn + tn AS test_leads", "tp + fn AS test_converted")
     comparison = materialize(tally.metrics().selectExpr("model", *sizes, "tp", "fp", "fn", "tn", *METRICS))
     reports = {
         "model_comparison": lambda: rounded(comparison),
         "roc_curves": tally.roc_curve,
         "precision_recall_curves": tally.pr_curve,
+        "confusion_matrices": tally.confusion_matrix,
         "class_reports": tally.class_report,
         "priority_bands": tally.priority_bands,
         "feature_importances": forest.importances,

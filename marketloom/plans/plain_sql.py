@@ -19,7 +19,10 @@ def _verdicts(lines: str, fields: str, columns: dict[str, str], ids: int, last_c
         for name, kind in columns.items()
         if kind in shapes
     )
-    values = (f"CASE WHEN verdict = 'ok' THEN try_cast({texts[name]} AS {kind}) END AS {name}" for name, kind in columns.items())
+    values = (
+        f"CASE WHEN verdict = 'ok' THEN try_cast({texts[name]} AS {kind}) END AS {name}"
+        for name, kind in columns.items()
+    )
     return f"""
 SELECT line_id, verdict, {", ".join(values)}
 FROM (
@@ -45,7 +48,7 @@ RATINGS_INGEST = _verdicts(
 
 CUSTOMERS_MERGE_UPDATES = """
 SELECT * EXCLUDE (update_id, updated_at), update_id, updated_at,
-       CASE WHEN customer_id IN (SELECT customer_id FROM customer_profiles) THEN 'updated' ELSE 'inserted' END AS outcome
+       if(customer_id IN (SELECT customer_id FROM customer_profiles), 'updated', 'inserted') AS outcome
 FROM customer_updates QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, update_id DESC) = 1
 UNION ALL
 SELECT DISTINCT *, NULL, NULL, 'unchanged' FROM customer_profiles ANTI JOIN customer_updates USING (customer_id)

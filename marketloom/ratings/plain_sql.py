@@ -3,8 +3,6 @@
 These pair up all raters and all products, which is fine for test tables and is what the library avoids.
 """
 
-from itertools import product
-
 from marketloom.operators.plain_sql import histogram
 from marketloom.operators.recommend.matrix import other_side
 
@@ -47,17 +45,17 @@ def _similarities(side: str, training: str = "training") -> str:
 )"""
 
 
-def _estimates(side: str, measure: str, k: int, min_k: int, targets: str = "held_out", training: str = "training") -> str:
+def _estimates(side: str, measure: str, k: int, min_k: int, targets: str = "held_out") -> str:
     return f"""(
     SELECT t.*, coalesce(found, 0)::INT AS neighbours, neighbours < {min_k} AS is_fallback,
-           CASE WHEN is_fallback THEN (SELECT avg(rating) FROM {training}) ELSE weighted END AS estimate
+           CASE WHEN is_fallback THEN (SELECT avg(rating) FROM training) ELSE weighted END AS estimate
     FROM {targets} AS t LEFT JOIN (
         SELECT user_id, product_id, count(*) AS found, sum(weight * rating) / sum(weight) AS weighted
         FROM (
             SELECT t.user_id, t.product_id, r.rating, round({measure}, 9) AS weight
             FROM (SELECT DISTINCT user_id, product_id FROM {targets}) AS t
-            JOIN {training} AS r USING ({other_side(side)}_id)
-            JOIN {_similarities(side, training)} ON one = t.{side}_id AND other = r.{side}_id
+            JOIN training AS r USING ({other_side(side)}_id)
+            JOIN {_similarities(side)} ON one = t.{side}_id AND other = r.{side}_id
             WHERE weight > 0
             QUALIFY row_number() OVER (PARTITION BY t.user_id, t.product_id ORDER BY weight DESC, other) <= {k}
         ) GROUP BY ALL
@@ -88,6 +86,12 @@ def _quality(estimates: str, by: str) -> str:
 
 RATINGS_PREPARE = f"{_PREPARED} SELECT * FROM prepared"
 
+RATINGS_PREVIEW = f"""{_PREPARED}
+SELECT user_id, product_id, (row_number() OVER (ORDER BY user_id, product_id))::INT AS row_no, rating, unix_time,
+       is_test
+FROM prepared QUALIFY row_no <= 100
+"""
+
 _STAGES = {"raw": "ratings", "filtered": "prepared"}
 
 RATINGS_STATS = _PREPARED + " UNION ALL ".join(
@@ -107,7 +111,8 @@ FROM {table} WHERE isfinite(rating) GROUP BY rating"""
 )
 
 RATINGS_MOST_ACTIVE = f"""{_PREPARED}
-SELECT kind, (row_number() OVER (PARTITION BY kind ORDER BY n_ratings DESC, entity_id))::INT AS rank, entity_id, n_ratings
+SELECT kind, (row_number() OVER (PARTITION BY kind ORDER BY n_ratings DESC, entity_id))::INT AS rank, entity_id,
+       n_ratings
 FROM activity QUALIFY rank <= 20
 """
 
@@ -191,7 +196,10 @@ user_0 AS (SELECT DISTINCT user_id, 0.0 AS bias FROM training)""" + "".join(
 
 RATING_BASELINES = f"""{_BASELINES}
 SELECT *, (SELECT avg(rating) FROM training) AS global_mean
-FROM (SELECT 'user' AS kind, user_id AS entity_id, n_ratings, bias FROM user_10 UNION ALL SELECT 'product', * FROM product_10)
+FROM (
+    SELECT 'user' AS kind, user_id AS entity_id, n_ratings, bias FROM user_10
+    UNION ALL SELECT 'product', * FROM product_10
+)
 """
 
 USER_BASELINE_SIMILARITY = f"""{_BASELINES},
@@ -226,9 +234,12 @@ _MODELS = {
     "item_default": ("product", "msd", 40, 1),
     "item_tuned": _ITEM_KNN,
 }
+_ALL_ESTIMATES = " UNION ALL ".join(
+    f"SELECT '{name}' AS model, * FROM {_estimates(*setting)}" for name, setting in _MODELS.items()
+)
 
 KNN_EVALUATION = f"""{_PREPARED},
-estimated AS ({" UNION ALL ".join(f"SELECT '{name}' AS model, * FROM {_estimates(*its)}" for name, its in _MODELS.items())})
+estimated AS ({_ALL_ESTIMATES})
 SELECT model, rmse, precision_at_10, recall_at_10, f1_at_10, fallback_share FROM {_quality("estimated", "model")}
 """
 
@@ -242,20 +253,33 @@ SELECT * EXCLUDE (f1_at_10, fallback_share) FROM {_quality("estimated", "rating_
 
 
 def _grid_search(side: str, measures: tuple[str, ...], ks: tuple[int, ...], min_ks: tuple[int, ...]) -> str:
-    errors = " UNION ALL ".join(
-        f"""
-    SELECT '{measure}' AS measure, {k} AS k, min_k,
-           sqrt(avg(pow(rating - CASE WHEN neighbours >= min_k THEN estimate ELSE mean END, 2))) AS rmse
-    FROM {_estimates(side, measure, k, 1, f"(FROM folded WHERE fold = {fold})", f"(FROM folded WHERE fold != {fold})")},
-         (SELECT unnest({list(min_ks)}) AS min_k), (SELECT avg(rating) AS mean FROM folded WHERE fold != {fold})
-    GROUP BY min_k"""
-        for measure, k, fold in product(measures, ks, range(3))
-    )
+    def nearest_first(fold: int) -> str:
+        others = f"(FROM folded WHERE fold != {fold})"
+        return f"""
+    SELECT user_id, product_id, measure, list(weight ORDER BY weight DESC, other) AS weights,
+           list(rating ORDER BY weight DESC, other) AS stars
+    FROM (
+        SELECT t.user_id, t.product_id, r.rating, other, unnest({list(measures)}) AS measure,
+               round(unnest([{", ".join(measures)}]), 9) AS weight
+        FROM folded AS t JOIN {others} AS r USING ({other_side(side)}_id)
+        JOIN {_similarities(side, others)} ON one = t.{side}_id AND other = r.{side}_id
+        WHERE t.fold = {fold}
+    ) WHERE weight > 0 GROUP BY ALL"""
+
     return f"""{_PREPARED},
-folded AS MATERIALIZED (SELECT *, {_HASH} % 3 AS fold FROM prepared)
+folded AS MATERIALIZED (SELECT *, {_HASH} % 3 AS fold FROM prepared),
+errors AS (
+    SELECT measure, k, min_k, sqrt(avg(pow(rating - CASE WHEN len(weights[:k]) >= min_k
+        THEN list_dot_product(weights[:k], stars[:k]) / list_sum(weights[:k]) ELSE mean END, 2))) AS rmse
+    FROM (SELECT *, (SELECT avg(rating) FROM folded AS rest WHERE rest.fold != own.fold) AS mean FROM folded AS own)
+    CROSS JOIN (SELECT unnest({list(measures)}) AS measure)
+    LEFT JOIN ({" UNION ALL ".join(map(nearest_first, range(3)))}) USING (user_id, product_id, measure)
+    CROSS JOIN (SELECT unnest({list(ks)}) AS k) CROSS JOIN (SELECT unnest({list(min_ks)}) AS min_k)
+    GROUP BY measure, k, min_k, fold
+)
 SELECT measure, k, min_k, avg(rmse) AS mean_rmse,
        row_number() OVER (ORDER BY round(avg(rmse), 9), measure, k, min_k) = 1 AS is_best
-FROM ({errors}) GROUP BY measure, k, min_k HAVING count(*) = 3
+FROM errors GROUP BY measure, k, min_k HAVING count(*) = 3
 """
 
 

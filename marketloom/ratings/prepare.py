@@ -28,10 +28,10 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return latest(ratings.where(IS_ON_SCALE), PAIR, RECENCY)
 
 
-def dense_core(ratings: DataFrame, min_user: int = MIN_USER_RATINGS, min_product: int = MIN_PRODUCT_RATINGS) -> DataFrame:
+def dense_core(ratings: DataFrame, min_user: int, min_product: int) -> DataFrame:
     """The current ratings of active users, and of those the ones of well-rated products. Each filter runs once."""
     ratings = ratings.where(IS_ON_SCALE)
-    # Most users rate once. Counting their rows is cheap, and spares the sort that finds current ratings most of its work.
+    # Most users rate once. Counting rows is cheap, and spares the sort that finds current ratings most of its work.
     hopefuls = measure(ratings.groupBy("user_id").count().where(f"count >= {min_user}").select("user_id"))
     if hopefuls.fits_broadcast:
         ratings = ratings.join(F.broadcast(hopefuls.df), "user_id", "left_semi")

@@ -5,20 +5,36 @@ Queries that save a model put it at ``model_path``, or else in a new folder unde
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.operators.classification import with_best_in
 from marketloom.operators.joins import stack
+from marketloom.operators.profiling import preview
 from marketloom.operators.recommend import tuning
 from marketloom.operators.recommend.factors import FactorModel
 from marketloom.operators.recommend.matrix import RatingMatrix
 from marketloom.operators.recommend.neighbour_lists import knn_top_products
 from marketloom.operators.recommend.neighbours import KnnSetting
+from marketloom.operators.recommend.similarity import MEASURES
 from marketloom.ratings import popularity, recommenders, reports
-from marketloom.ratings.prepare import LIKED_FROM, PAIR, PAIR_HASH, current_ratings, prepare_ratings
+from marketloom.ratings.prepare import (
+    LIKED_FROM,
+    MIN_PRODUCT_RATINGS,
+    MIN_USER_RATINGS,
+    PAIR,
+    PAIR_HASH,
+    TEST_SHARE,
+    current_ratings,
+    prepare_ratings,
+)
 from marketloom.ratings.recommenders import FACTORS, ITEM_KNN, KNN_MODELS, LIST_LENGTH, QUALITY, USER_KNN
-from marketloom.runtime import Sized, fresh_folder
+from marketloom.runtime import Sized, fresh_folder, together
 from marketloom.sources.tables import RATING_SCALE, read_table
 
+log = logging.getLogger(__name__)
+
 FOLDS = 3
 
 
@@ -49,14 +65,30 @@ def _knn_predictions(spark: SparkSession, folder: str, setting: KnnSetting) -> D
     return estimates.select(*PAIR, "rating", "estimate", "neighbours", "is_fallback")
 
 
-def ratings_prepare(spark: SparkSession, folder: str) -> DataFrame:
-    """The current ratings of active users and well-rated products, with about a fifth held out."""
-    return _prepared(spark, folder).df
+def ratings_prepare(
+    spark: SparkSession,
+    folder: str,
+    min_user: int = MIN_USER_RATINGS,
+    min_product: int = MIN_PRODUCT_RATINGS,
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """The current ratings of active users and well-rated products, part of them held out. Logs what was filtered."""
+    raw = _raw(spark, folder)
+    prepared, before = together(
+        spark, lambda: prepare_ratings(raw, min_user, min_product, test_share).df, reports.matrix_size(raw).first
+    )
+    log.info("before filtering: %s; after: %s", before.asDict(), reports.matrix_size(prepared).first().asDict())
+    return prepared
+
+
+def ratings_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The same first hundred prepared ratings on every call."""
+    return preview(_prepared(spark, folder).df, PAIR)
 
 
 def ratings_stats(spark: SparkSession, folder: str) -> DataFrame:
     """What filtering does to the size, sparsity and average of the matrix."""
-    return reports.stats(_raw(spark, folder), ratings_prepare(spark, folder))
+    return reports.stats(_raw(spark, folder), _prepared(spark, folder).df)
 
 
 def ratings_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,17 +98,17 @@ def ratings_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratings_star_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How often each number of stars is given, before and after filtering."""
-    return reports.star_distribution(_raw(spark, folder), ratings_prepare(spark, folder))
+    return reports.star_distribution(_raw(spark, folder), _prepared(spark, folder).df)
 
 
 def ratings_most_active(spark: SparkSession, folder: str) -> DataFrame:
     """The users and the products with the most prepared ratings."""
-    return reports.most_active(ratings_prepare(spark, folder))
+    return reports.most_active(_prepared(spark, folder).df)
 
 
 def ratings_activity_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """The long tails of ratings per user and per product."""
-    return reports.activity_histograms(ratings_prepare(spark, folder))
+    return reports.activity_histograms(_prepared(spark, folder).df)
 
 
 def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,19 +118,19 @@ def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def popular_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best products with at least 50 ratings, and the five best with at least 100."""
-    prepared = ratings_prepare(spark, folder)
+    prepared = _prepared(spark, folder).df
     return stack(popularity.popular_products(prepared, *sizes) for sizes in ((50, 10), (100, 5)))
 
 
 def cold_start_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Popular products for the requesting users who have too little history for a personal list."""
     requests = read_table(spark, folder, "rating_requests")
-    return popularity.cold_start_lists(requests, _raw(spark, folder), ratings_prepare(spark, folder))
+    return popularity.cold_start_lists(requests, _raw(spark, folder), _prepared(spark, folder).df)
 
 
 def user_top_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each active user's favourites, as context for their recommendations."""
-    return reports.top_history(ratings_prepare(spark, folder))
+    return reports.top_history(_prepared(spark, folder).df)
 
 
 def users_without_product(spark: SparkSession, folder: str, product_id: str | None = None) -> DataFrame:
@@ -108,17 +140,17 @@ def users_without_product(spark: SparkSession, folder: str, product_id: str | No
 
 def user_rating_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared matrix as one sparse row per user."""
-    return reports.rating_vectors(ratings_prepare(spark, folder))
+    return reports.rating_vectors(_prepared(spark, folder).df)
 
 
 def user_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Three measures of how alike two users rate the products they share."""
-    return recommenders.similarity_table(ratings_prepare(spark, folder).where("NOT is_test"), "user")
+    return recommenders.similarity_table(_prepared(spark, folder).df.where("NOT is_test"), "user")
 
 
 def product_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Three measures of how alike two products are rated by the users they share."""
-    return recommenders.similarity_table(ratings_prepare(spark, folder).where("NOT is_test"), "product")
+    return recommenders.similarity_table(_prepared(spark, folder).df.where("NOT is_test"), "product")
 
 
 def rating_baselines(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,6 +208,11 @@ def user_knn_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.knn_grid_search(*_folded(spark, folder), "user", ("cosine", "pearson"), (20, 40, 60), (1, 3, 5))
 
 
+def user_knn_all_measures_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The same search over all four measures, the baseline-corrected one included."""
+    return tuning.knn_grid_search(*_folded(spark, folder), "user", list(MEASURES), (20, 40, 60), (1, 3, 5))
+
+
 def item_knn_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validated error of the product-based model by measure and neighbourhood size."""
     return tuning.knn_grid_search(*_folded(spark, folder), "product", ("cosine", "msd"), (10, 20, 30), (3, 6, 9))
@@ -199,6 +236,13 @@ def factor_predictions(spark: SparkSession, folder: str, model_path: str | None
     return model.predict(matrix.test.select(*PAIR, "rating"))
 
 
+def factor_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """What longer training gains the factor model on held-out ratings: 20 passes beside 30."""
+    estimates = recommenders.factor_test_estimates(_matrix(spark, folder), (20, 30))
+    judged = recommenders.quality(estimates, "passes").select("passes", *QUALITY)
+    return with_best_in(judged, lowest=QUALITY[:1], highest=QUALITY[1:])
+
+
 def factor_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validated error of the factor model by number of passes and regularisation."""
     return tuning.factor_grid_search(*_folded(spark, folder), FACTORS, (20, 30, 40), (0.02, 0.05, 0.1), RATING_SCALE)

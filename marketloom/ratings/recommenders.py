@@ -13,7 +13,7 @@ from marketloom.operators.ranking import top_k
 from marketloom.operators.recommend.baselines import Baselines
 from marketloom.operators.recommend.evaluation import estimate_quality
 from marketloom.operators.recommend.factor_lists import factor_top_products
-from marketloom.operators.recommend.factors import FactorModel, FactorSetting
+from marketloom.operators.recommend.factors import FactorModel, FactorSetting, estimates_by_setting
 from marketloom.operators.recommend.matrix import CELL, RatingMatrix, other_side
 from marketloom.operators.recommend.neighbours import KnnSetting, Neighbourhood, as_cells, knn_estimates, seen_from
 from marketloom.operators.recommend.similarity import all_similarities
@@ -36,7 +36,9 @@ QUALITY = ("rmse", f"precision_at_{LIST_LENGTH}", f"recall_at_{LIST_LENGTH}", f"
 _LIST_COLUMNS = ("user_id", "rank", "product_id", "estimate")
 
 
-def similarity_table(training: DataFrame, side: str, measures: Sequence[str] = ("cosine", "msd", "pearson")) -> DataFrame:
+def similarity_table(
+    training: DataFrame, side: str, measures: Sequence[str] = ("cosine", "msd", "pearson")
+) -> DataFrame:
     """The similarities of every two users, or products, that have a rating in common."""
     ratings = training.withColumnsRenamed({f"{side}_id": "entity", f"{other_side(side)}_id": "counterpart"})
     return all_similarities(ratings, measures).withColumnsRenamed({"a": f"{side}_a", "b": f"{side}_b"})
@@ -52,10 +54,9 @@ def baseline_table(prepared: Sized) -> DataFrame:
     """Each user's and each product's offset from the mean training rating."""
     deviations, mean = _deviations(prepared)
     fitted = Baselines.fit(deviations, *PAIR)
+    global_mean = f"double({literal(mean)}) AS global_mean"
     return stack(
-        biases.df.selectExpr(
-            f"'{side}' AS kind", f"{side}_id AS entity_id", "n_ratings", "bias", f"double({literal(mean)}) AS global_mean"
-        )
+        biases.df.selectExpr(f"'{side}' AS kind", f"{side}_id AS entity_id", "n_ratings", "bias", global_mean)
         for side, biases in (("user", fitted.users), ("product", fitted.products))
     )
 
@@ -85,6 +86,13 @@ def fit_factors(matrix: RatingMatrix, setting: FactorSetting = FACTORS) -> Facto
     return FactorModel.fit(matrix, setting, RATING_SCALE)
 
 
+def factor_test_estimates(matrix: RatingMatrix, passes: Sequence[int], setting: FactorSetting = FACTORS) -> DataFrame:
+    """Every test rating with the factor model's estimate of it after each number of ``passes``."""
+    grid = (setting, passes, [setting.regularisation])
+    estimates = estimates_by_setting(matrix.training, matrix.test, literal(matrix.training_mean), *grid, RATING_SCALE)
+    return estimates.withColumnRenamed("is_cold", "is_fallback")
+
+
 def quality(estimates: DataFrame, by: str = "model") -> DataFrame:
     return estimate_quality(estimates, [by], LIST_LENGTH, LIKED_FROM)
 
@@ -107,11 +115,10 @@ def answer_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     return lookup(requests.distinct(), answers, PAIR, "left").selectExpr(
         *requests.columns,
         "rating AS known_rating",
-        *(
-            column
-            for model in models
-            for column in (f"coalesce(by_{model}, {mean}) AS {model}_estimate", f"by_{model} IS NULL AS {model}_fallback")
-        ),
+        f"coalesce(by_user, {mean}) AS user_estimate",
+        "by_user IS NULL AS user_fallback",
+        f"coalesce(by_item, {mean}) AS item_estimate",
+        "by_item IS NULL AS item_fallback",
     )
 
 

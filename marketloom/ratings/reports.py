@@ -22,14 +22,15 @@ def stats(raw: DataFrame, prepared: DataFrame) -> DataFrame:
     return stack(together(raw.sparkSession, lambda: _stats(raw, "raw"), lambda: _stats(prepared, "filtered")))
 
 
+def matrix_size(ratings: DataFrame, *aggregates: str) -> DataFrame:
+    """One row with the exact numbers of users, products and ratings, and any further aggregates."""
+    distinct = (f"count(DISTINCT {side}_id) AS n_{side}s" for side in SIDES)
+    return ratings.selectExpr(*distinct, "count(*) AS n_ratings", *aggregates)
+
+
 def _stats(ratings: DataFrame, stage: str) -> DataFrame:
     median = Distribution.of(ratings, ["rating"]).medians().get("rating")
-    return ratings.selectExpr(
-        "count(DISTINCT user_id) AS n_users",
-        "count(DISTINCT product_id) AS n_products",
-        "count(*) AS n_ratings",
-        f"avg({finite('rating')}) AS avg_rating",
-    ).selectExpr(
+    return matrix_size(ratings, f"avg({finite('rating')}) AS avg_rating").selectExpr(
         f"'{stage}' AS stage",
         "n_users",
         "n_products",
@@ -41,8 +42,9 @@ def _stats(ratings: DataFrame, stage: str) -> DataFrame:
 
 
 def approximate_stats(raw: DataFrame) -> DataFrame:
-    """The size of the matrix from one scan with fixed-size sketches. Ids are hashed first so that an empty one counts."""
-    distinct = (f"hll_sketch_estimate(hll_sketch_agg(xxhash64({side}_id), {_SKETCH_BITS})) AS n_{side}s" for side in SIDES)
+    """The size of the matrix from one scan with fixed-size sketches. Ids are hashed so that an empty one counts."""
+    sketches = {side: f"hll_sketch_agg(xxhash64({side}_id), {_SKETCH_BITS})" for side in SIDES}
+    distinct = (f"hll_sketch_estimate({sketch}) AS n_{side}s" for side, sketch in sketches.items())
     sizes = raw.selectExpr("count(*) AS n_ratings", *distinct, f"avg({finite('rating')}) AS avg_rating")
     return sizes.selectExpr("*", f"{_DENSITY} AS density")
 
@@ -67,7 +69,8 @@ def most_active(prepared: DataFrame, top: int = 20) -> DataFrame:
 def activity_histograms(prepared: DataFrame, bins: int = 50) -> DataFrame:
     """How many users and products have how many ratings, with a logarithm because the tails are long."""
     histogram = Distribution.of(_activity(prepared), ["n_ratings"], by=["kind"]).histogram({"n_ratings": bins})
-    return histogram.selectExpr("kind", "bin", "bin_from", "bin_to", "n AS entities", "log10(nullif(n, 0)) AS log_entities")
+    counts = ("n AS entities", "log10(nullif(n, 0)) AS log_entities")
+    return histogram.selectExpr("kind", "bin", "bin_from", "bin_to", *counts)
 
 
 def top_history(prepared: DataFrame, top: int = 10) -> DataFrame:
@@ -85,7 +88,10 @@ def rating_vectors(prepared: DataFrame) -> DataFrame:
         prepared.groupBy("user_id")
         .agg(*rated)
         .selectExpr(
-            "user_id", "rated.product_id AS product_ids", "rated.rating AS ratings", f"{catalogue}L - size(rated) AS n_unrated"
+            "user_id",
+            "rated.product_id AS product_ids",
+            "rated.rating AS ratings",
+            f"{catalogue}L - size(rated) AS n_unrated",
         )
     )
 

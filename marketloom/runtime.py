@@ -6,7 +6,7 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,7 +21,7 @@ from marketloom.functions.expressions import exprs, quoted
 from marketloom.settings import BROADCAST_BYTES, TASK_ROWS, WINDOW_ROWS
 
 _CONCURRENT_ACTIONS = 6
-_FOLDER_LOCK = threading.Lock()
+_SESSION_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _FOLDER_LOCK:
+    with _SESSION_LOCK:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
             if not configured and not context.master.startswith("local"):
@@ -44,10 +44,30 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def briefly_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one short step, those of the settings on which the session has made no choice of its own."""
+    with _SESSION_LOCK:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder. The result has no lineage and outlives lost executors."""
+    """Compute ``df`` once into the shared folder. The result has no lineage and outlives lost executors.
+
+    Spark is told to release the shuffle files that led to it at once. Left to garbage collection, those of an
+    iterative fit would fill the executors' disks.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with briefly_set(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        once = df.selectExpr("*")
+    return once.checkpoint()
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,8 @@ FROM (SELECT {f"CASE WHEN NOT isnan({name}) THEN {name} END" if data_type == "do
 SOURCE_DUPLICATE_ROWS = " UNION ALL ".join(
     f"""
 SELECT '{table}' AS table_name, row_count, distinct_rows, row_count - distinct_rows AS repeated_rows
-FROM (SELECT count(*) AS row_count FROM {table}), (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {table}))"""
+FROM (SELECT count(*) AS row_count FROM {table}),
+     (SELECT count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM {table}))"""
     for table in PROFILED_TABLES
 )
 

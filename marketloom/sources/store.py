@@ -12,7 +12,8 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import asdict
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,10 @@ from marketloom.runtime import Sized, measure
 _MANIFEST = "_manifest.json"
 _FULL, _CHANGES = "full", "changes"
 _CHANGES_BEFORE_COMPACTION = 16
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"csv": _CSV}
+# With a null marker that never occurs, an empty field still reads as null but a quoted empty one stays text.
+_READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "nullValue": "\0"}}
 
 
 class Version(NamedTuple):
@@ -52,8 +50,8 @@ class Table:
     def exists(self) -> bool:
         return bool(self._versions())
 
-    def replace(self, rows: DataFrame, notes: dict | None = None, file_format: str = "parquet") -> Table:
-        """Make ``rows`` the table's whole content."""
+    def replace(self, rows: DataFrame | None, notes: dict | None = None, file_format: str = "parquet") -> Table:
+        """Make ``rows`` the table's whole content. Without rows, only the notes are kept."""
         self._commit(rows, _FULL, notes, file_format)
         return self
 
@@ -65,6 +63,9 @@ class Table:
         current = self._current()
         return self._merged(current), self._manifest(current[-1])["notes"]
 
+    def notes(self) -> dict:
+        return self._manifest(self._current()[-1])["notes"]
+
     def location(self) -> str:
         """The folder of the latest complete copy, for tools that read the files directly."""
         return self._current()[0].folder
@@ -103,16 +104,17 @@ class Table:
 
     def _load(self, version: Version) -> DataFrame:
         manifest = self._manifest(version)
-        options = _CSV_OPTIONS if manifest["format"] == "csv" else {}
-        schema = StructType.fromJson(manifest["schema"])
-        return self.spark.read.load(version.folder, manifest["format"], schema, **options)
+        file_format, schema = manifest["format"], StructType.fromJson(manifest["schema"])
+        return self.spark.read.load(version.folder, file_format, schema, **_READ_OPTIONS.get(file_format, {}))
 
-    def _commit(self, rows: DataFrame, kind: str, notes: dict | None, file_format: str = "parquet") -> None:
+    def _commit(self, rows: DataFrame | None, kind: str, notes: dict | None, file_format: str = "parquet") -> None:
         number = max((version.number for version in self._versions()), default=0) + 1
         folder = f"{self.path}/v{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(folder, file_format, **(_CSV_OPTIONS if file_format == "csv" else {}))
+        manifest = {"notes": notes or {}}
+        if rows is not None:
+            rows.write.save(folder, file_format, **_WRITE_OPTIONS.get(file_format, {}))
+            manifest |= {"format": file_format, "schema": rows.schema.jsonValue()}
 
-        manifest = {"format": file_format, "schema": rows.schema.jsonValue(), "notes": notes or {}}
         draft = self._to_path(f"{folder}/{_MANIFEST}.draft")
         stream = self._files.create(draft, False)
         try:
@@ -136,11 +138,10 @@ class KeyedTable(Table):
         if not self.exists():
             self.replace(rows, notes)
             return
-        current = self._current()
-        if batch is not None and self._manifest(current[-1])["notes"].get("batch") == batch:
+        if batch is not None and self.notes().get("batch") == batch:
             return
         self._commit(rows, _CHANGES, notes)
-        if len(current) >= _CHANGES_BEFORE_COMPACTION:
+        if len(self._current()) > _CHANGES_BEFORE_COMPACTION:
             self.compact()
 
     def compact(self) -> None:
@@ -182,3 +183,14 @@ class KeyedTable(Table):
         untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
         newest = changes if len(current) == 2 else latest(changes, self.keys, ["_version"])
         return untouched.unionByName(newest.drop("_version")).select(*base.columns)
+
+
+class Fitted:
+    """Base of dataclasses that hold a few fitted values, such as medians, which later runs have to reuse."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        Table(spark, path).replace(None, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(**Table(spark, path).notes())

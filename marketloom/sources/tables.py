@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 RATING = {"user_id": "string", "product_id": "string", "rating": "double", "unix_time": "bigint"}
+REQUEST = {"request_id": "bigint", "requested_at": "timestamp", "user_id": "string", "product_id": "string"}
 
 CUSTOMER = {
     "customer_id": "bigint",
@@ -74,7 +75,7 @@ LINE = {"line_id": "bigint", "file_name": "string", "line_no": "int", "raw_line"
 
 SCHEMAS = {
     "ratings": RATING,
-    "rating_requests": {"request_id": "bigint", "requested_at": "timestamp", "user_id": "string", "product_id": "string"},
+    "rating_requests": REQUEST,
     "rating_lines": LINE,
     "customer_profiles": CUSTOMER,
     "customer_updates": {"update_id": "bigint", "updated_at": "timestamp"} | CUSTOMER,

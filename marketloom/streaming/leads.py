@@ -30,4 +30,5 @@ def stream_lead_scoring(spark: SparkSession, folder: str, output: str | None = N
     model_path = f"{output}/models/random_forest"
     if not Table(spark, model_path).exists():
         LeadStudy.of(read_table(spark, folder, "leads")).forest().save(model_path)
-    return score_submissions(read_stream(spark, table_path(folder, "open_leads"), "open_leads"), model_path, output).read()
+    submissions = read_stream(spark, table_path(folder, "open_leads"), "open_leads")
+    return score_submissions(submissions, model_path, output).read()

@@ -15,11 +15,12 @@ from marketloom.streaming.runner import run_stream
 
 def track_daily_ratings(ratings: DataFrame, output: str, interval: str | None = None) -> KeyedTable:
     """Keep the table ``daily_ratings`` current from a stream. Exact copies of a row count once."""
+    liked_share = f"avg(int(rating >= {LIKED_FROM}D)) AS liked_share"
     days = (
         ratings.where(f"{IS_ON_SCALE} AND {plausible_time('unix_time')}")
         .dropDuplicates()
         .groupBy(*exprs(f"{utc_day('unix_time')} AS rating_day"))
-        .agg(*exprs("count(*) AS n_ratings", "avg(rating) AS avg_rating", f"avg(int(rating >= {LIKED_FROM}D)) AS liked_share"))
+        .agg(*exprs("count(*) AS n_ratings", "avg(rating) AS avg_rating", liked_share))
     )
     table = KeyedTable(ratings.sparkSession, f"{output}/daily_ratings", ["rating_day"])
     # A replayed batch holds the same totals, so writing it again is harmless, and it has to run to commit its state.
@@ -45,11 +46,9 @@ def track_product_ratings(ratings: DataFrame, output: str, interval: str | None
         totals = products.beside_stored(differences).selectExpr(
             "product_id", *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in ("n_ratings", "stars"))
         )
+        derived = ("stars / n_ratings AS avg_rating", f"n_ratings >= {MIN_POPULAR_RATINGS} AS is_eligible")
         # Totals go first. After a stop between the two writes, the replay finds the same changes and skips the totals.
-        products.upsert(
-            totals.selectExpr("*", "stars / n_ratings AS avg_rating", f"n_ratings >= {MIN_POPULAR_RATINGS} AS is_eligible"),
-            batch=number,
-        )
+        products.upsert(totals.selectExpr("*", *derived), batch=number)
         pairs.upsert(changed.drop("stored"), batch=number)
 
     run_stream(ratings.where(IS_ON_SCALE), apply, output, interval)

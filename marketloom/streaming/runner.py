@@ -6,29 +6,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from marketloom.runtime import briefly_set
 
+# State without a watermark outgrows the heap, so it lives on disk, and a batch uploads only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def run_stream(rows: DataFrame, write: Callable[[DataFrame, int], None], output: str, interval: str | None = None) -> None:
+
+def run_stream(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], output: str, interval: str | None = None
+) -> None:
     """Hand the new or changed ``rows`` of each batch to ``write``, which must tolerate getting its last batch again.
 
     Without an ``interval`` the call returns once everything available is done; with one, it keeps polling.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress").trigger(**trigger)
-
-    # State without a watermark outgrows the heap, so it goes to disk unless the session has chosen a store.
-    # A query copies the settings when it starts.
-    settings = rows.sparkSession.conf
-    is_chosen = settings.get(_STATE_STORE, None) is not None
-    if not is_chosen:
-        settings.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with briefly_set(rows.sparkSession, _STATE_ON_DISK):
         query = writer.foreachBatch(write).start()
-    finally:
-        if not is_chosen:
-            settings.unset(_STATE_STORE)
     try:
         query.awaitTermination()
     finally:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import settings
+from marketloom.operators.recommend.factors import FactorModel
 
 # Limits so low that a few hundred rows take the routes meant for tables that fit in no task and no broadcast.
 CLUSTER_ROUTES = {
@@ -39,9 +43,40 @@ def session_settings(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def roc_area(labels, scores) -> float:
+    """The share of pairs of a positive and a negative in which the positive scores higher; ties count half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1).mean() / 2
+
+
+def all_factor_estimates(model: FactorModel, ratings: pd.DataFrame) -> pd.DataFrame:
+    """The model's estimate for every user that it knows and every product in ``ratings``."""
+    users, products = (model.side(side).df.toPandas().set_index(f"{side}_id") for side in ("user", "product"))
+    dots = np.stack(users.factors).astype(float) @ np.stack(products.factors).astype(float).T
+    effects = pd.DataFrame(dots, users.index, products.index) + products.bias
+    catalogue = pd.Index(ratings.product_id.unique(), name="product_id")
+    return (effects.reindex(columns=catalogue, fill_value=0.0).add(users.bias, axis=0) + model.mean).clip(*model.scale)
+
+
+def best_unrated(model: FactorModel, ratings: pd.DataFrame, count: int, threshold: float | None) -> pa.Table:
+    """Top lists by brute force."""
+    estimates = all_factor_estimates(model, ratings).stack()
+    estimates = estimates[~estimates.index.isin(list(zip(ratings.user_id, ratings.product_id)))]
+    offers = estimates[estimates >= (threshold or 0)].round(3).rename("estimate").reset_index()
+    offers = offers.sort_values(["estimate", "product_id"], ascending=[False, True])
+    offers.insert(1, "rank", offers.groupby("user_id").cumcount() + 1)
+    return pa.Table.from_pandas(offers[offers["rank"] <= count], preserve_index=False)
+
+
 def run_sql(sql: str, folder: str, **views: pa.Table) -> pa.Table:
     """Run DuckDB SQL with the folder's tables, and any further ones, as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
