@@ -35,22 +35,29 @@ def lookup(rows: DataFrame, table: DataFrame | Sized, keys: Sequence[str], how:
 
 
 def salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame]:
-    """Add a salt that splits each key of ``rows`` into parts of about ``limit``, and copy ``table`` to every part."""
+    """Add a salt that splits each key of ``rows`` into parts of about ``limit``, and copy ``table`` to every part.
+
+    Rows with a null key match nothing, so they are scattered freely. The input partition takes part in the salt, so
+    that even exact copies of one row spread out.
+    """
     keys = list(keys)
-    hot = measure(rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {limit})) AS _parts")).where("_parts > 1"))
-    if hot.rows == 0:
-        return rows.selectExpr("*", f"0 AS {SALT}"), table.selectExpr("*", f"0 AS {SALT}")
+    sizes = rows.dropna(subset=keys).groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {limit})) AS _parts"))
+    hot = measure(sizes.where("_parts > 1"))
     if not hot.fits_broadcast:
         return salt_hot_keys(rows, table, keys, limit * 8)
-    parts = F.broadcast(hot.df)
-    salted = rows.join(parts, keys, "left").selectExpr("*", f"{_part_of_row(rows, 'coalesce(_parts, 1)')} AS {SALT}")
-    copies = table.join(parts, keys, "left").selectExpr("*", f"explode(sequence(0, nvl(_parts, 1) - 1)) AS {SALT}")
-    return salted.drop("_parts"), copies.drop("_parts")
 
-
-def _part_of_row(rows: DataFrame, parts: str) -> str:
-    """The input partition takes part in the hash, so that even exact copies of one row spread out."""
-    return f"int(pmod(xxhash64({', '.join(map(quoted, rows.columns))}, spark_partition_id()), {parts}))"
+    def with_parts(side: DataFrame) -> DataFrame:
+        if hot.rows == 0:
+            return side.selectExpr("*", "1 AS _parts")
+        return side.join(F.broadcast(hot.df), keys, "left").fillna({"_parts": 1})
+
+    scatter = f"hash({', '.join(map(quoted, rows.columns))}, spark_partition_id())"
+    lacks_key = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+    salt = f"CASE WHEN {lacks_key} THEN {scatter} WHEN _parts > 1 THEN pmod({scatter}, _parts) ELSE 0 END"
+    return (
+        with_parts(rows).selectExpr("* EXCEPT (_parts)", f"{salt} AS {SALT}"),
+        with_parts(table).selectExpr("* EXCEPT (_parts)", f"explode(sequence(0, _parts - 1)) AS {SALT}"),
+    )
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

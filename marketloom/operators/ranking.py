@@ -13,6 +13,8 @@ from marketloom.runtime import Sized, materialize, measure, task_count
 
 Order = Sequence[Column | str]
 
+_STRETCH = 4096
+
 
 def running_totals(rows: DataFrame | Sized, keys: Sequence[str], order: Order, **amounts: str) -> DataFrame:
     """Add, for each named amount, its sum up to and including the row, and as ``<name>_total`` its group's sum.
@@ -76,6 +78,16 @@ def latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> Data
     return top_k(rows, keys, [F.desc_nulls_last(column) for column in recency], 1, "_age").drop("_age")
 
 
+def count_up(rows: DataFrame, length: str, name: str) -> DataFrame:
+    """Repeat each row with ``name`` running from 1 to its column ``length``. Long runs are shared among tasks."""
+    counted = measure(rows.where(f"{length} > 0"), total=f"coalesce(sum({length}), 0)")
+    return (
+        counted.df.selectExpr("*", f"explode(sequence(1L, {length}, {_STRETCH})) AS _from")
+        .repartition(task_count(rows.sparkSession, counted.observed["total"]), *rows.columns, "_from")
+        .selectExpr(*rows.columns, f"explode(sequence(_from, least(_from + {_STRETCH - 1}, {length}))) AS {name}")
+    )
+
+
 def first_free(owners: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     """For each row of ``owners``, the ``count`` smallest positions from 1 up that ``taken`` does not list for it.
 

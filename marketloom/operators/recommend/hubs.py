@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import lookup, tiled_join
-from marketloom.operators.ranking import running_totals
+from marketloom.operators.ranking import count_up, running_totals
 from marketloom.operators.recommend.similarity import pair_sums, sums_for
 from marketloom.runtime import Sized, materialize, measure
 
@@ -71,6 +71,6 @@ class Twins:
             .join(known, ["entity", "other_twin"], "left")
             .selectExpr("entity", "other_twin", f"least({k} + 1 + coalesce(count, 0), position_total) AS depth")
         )
-        places = materialize(wanted).selectExpr("entity", "other_twin", "explode(sequence(1L, depth)) AS position")
+        places = count_up(wanted, "depth", "position")
         holders = self.members.df.selectExpr("twin AS other_twin", "position", "entity AS neighbour")
         return lookup(places, self.members.bounding(holders), ["other_twin", "position"]).select("entity", "neighbour")

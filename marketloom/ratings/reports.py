@@ -13,8 +13,8 @@ from marketloom.operators.recommend.matrix import SIDES
 from marketloom.runtime import together
 
 _DENSITY = ratio("n_ratings", "double(n_users) * n_products")
-# 2 ** 16 registers give a standard error of 0.4%.
-_SKETCH_BITS = 16
+# Each shard's sketch is off by about 5%, which averages out to 0.3% over this many.
+_SKETCH_SHARDS = 256
 
 
 def stats(raw: DataFrame, prepared: DataFrame) -> DataFrame:
@@ -42,11 +42,21 @@ def _stats(ratings: DataFrame, stage: str) -> DataFrame:
 
 
 def approximate_stats(raw: DataFrame) -> DataFrame:
-    """The size of the matrix from one scan with fixed-size sketches. Ids are hashed so that an empty one counts."""
-    sketches = {side: f"hll_sketch_agg(xxhash64({side}_id), {_SKETCH_BITS})" for side in SIDES}
-    distinct = (f"hll_sketch_estimate({sketch}) AS n_{side}s" for side, sketch in sketches.items())
-    sizes = raw.selectExpr("count(*) AS n_ratings", *distinct, f"avg({finite('rating')}) AS avg_rating")
-    return sizes.selectExpr("*", f"{_DENSITY} AS density")
+    """The size of the matrix from one scan. The estimates depend only on the sets of ids, not on order or repeats.
+
+    Ids are dealt into shards with a small sketch each, so no single task has to merge every partition's sketch.
+    """
+    shards = (
+        raw.selectExpr(f"{finite('rating')} AS star", "stack(2, true, user_id, false, product_id) AS (is_user, id)")
+        .groupBy("is_user", F.expr(f"pmod(hash(id), {_SKETCH_SHARDS})"))
+        .agg(*exprs("approx_count_distinct(id) AS ids", "count(*) AS n", "count(star) AS rated", "sum(star) AS stars"))
+    )
+    return shards.selectExpr(
+        "coalesce(sum(n) FILTER (WHERE is_user), 0) AS n_ratings",
+        "coalesce(sum(ids) FILTER (WHERE is_user), 0) AS n_users",
+        "coalesce(sum(ids) FILTER (WHERE NOT is_user), 0) AS n_products",
+        "try_divide(sum(stars), sum(rated)) AS avg_rating",
+    ).selectExpr("*", f"{_DENSITY} AS density")
 
 
 def star_distribution(raw: DataFrame, prepared: DataFrame) -> DataFrame:

@@ -24,8 +24,10 @@ from marketloom.operators.ranking import latest
 from marketloom.runtime import Sized, measure
 
 _MANIFEST = "_manifest.json"
-_FULL, _CHANGES = "full", "changes"
+# A version holds all rows, the rows changed since the last full version, or those changed by one upsert.
+_FULL, _FOLDED, _CHANGES = "full", "folded", "changes"
 _CHANGES_BEFORE_COMPACTION = 16
+_CHANGED_SHARE_BEFORE_REWRITE = 0.25
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {"csv": _CSV}
 # With a null marker that never occurs, an empty field still reads as null but a quoted empty one stays text.
@@ -72,7 +74,8 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders of versions that no longer contribute to the table."""
-        return [version.folder for version in self._versions()[: -len(self._current())]]
+        current = self._current()
+        return [version.folder for version in self._versions() if version < current[-1] and version not in current]
 
     def _merged(self, current: list[Version]) -> DataFrame:
         if len(current) > 1:
@@ -93,7 +96,10 @@ class Table:
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return versions[max(place for place, version in enumerate(versions) if version.kind == _FULL) :]
+        current: list[Version] = []
+        for version in versions:
+            current = [*{_FULL: [], _FOLDED: current[:1], _CHANGES: current}[version.kind], version]
+        return current
 
     def _manifest(self, version: Version) -> dict:
         stream = self._files.open(self._to_path(f"{version.folder}/{_MANIFEST}"))
@@ -145,8 +151,13 @@ class KeyedTable(Table):
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new complete copy, which keeps reading cheap."""
-        self.replace(*self.read_with_notes())
+        """Keep reading cheap: fold the changes into one, or rewrite the table once they are a fair part of it."""
+        base, *changes = self._current()
+        sizes = [self._files.getContentSummary(self._to_path(each.folder)).getLength() for each in (base, *changes)]
+        if sum(sizes[1:]) > _CHANGED_SHARE_BEFORE_REWRITE * sizes[0]:
+            self.replace(*self.read_with_notes())
+        elif len(changes) > 1:
+            self._commit(self._newest(changes), _FOLDED, self.notes())
 
     def beside_stored(self, rows: DataFrame | Sized) -> DataFrame:
         """``rows``, one per key and shaped like the table's, each with its stored row in the struct ``stored``.
@@ -179,10 +190,12 @@ class KeyedTable(Table):
         base = self._load(current[0])
         if len(current) == 1:
             return base
-        changes = self._history(current[1:])
-        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        newest = changes if len(current) == 2 else latest(changes, self.keys, ["_version"])
-        return untouched.unionByName(newest.drop("_version")).select(*base.columns)
+        untouched = base.join(self._history(current[1:]).select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(self._newest(current[1:])).select(*base.columns)
+
+    def _newest(self, versions: list[Version]) -> DataFrame:
+        rows = self._history(versions)
+        return (rows if len(versions) == 1 else latest(rows, self.keys, ["_version"])).drop("_version")
 
 
 class Fitted:

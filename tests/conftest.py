@@ -13,6 +13,8 @@ from tests.support import CLUSTER_ROUTES, session_settings
 def spark():
     options = {
         "spark.driver.memory": "6g",
+        # On tiny tables the optimising JIT compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom import settings
 from marketloom.operators.joins import SALT, keep_frequent, lookup, salt_hot_keys, tiled_join
-from marketloom.operators.ranking import first_free, latest, running_totals, top_k
+from marketloom.operators.ranking import count_up, first_free, latest, running_totals, top_k
 from marketloom.runtime import measure
 from tests.support import CLUSTER_ROUTES, assert_same_rows, physical_plan, session_settings
 
@@ -39,6 +39,12 @@ def test_salting_splits_a_hot_key(spark, skewed):
     assert dict(copies.groupBy("key").count().collect()) == {0: math.ceil(skewed.where("key = 0").count() / 500), 1: 1}
 
 
+def test_salting_scatters_null_keys(spark):
+    anonymous = spark.range(900).selectExpr("id", "bigint(NULL) AS key")
+    salted, _ = salt_hot_keys(anonymous, spark.range(1).toDF("key"), ["key"], 9)
+    assert salted.select(SALT).distinct().count() > 800
+
+
 def test_tiled_join_is_complete_and_even(spark):
     left = spark.range(600).selectExpr("id AS a", "IF(id % 3 = 0, 0, id % 100) AS key")
     right = spark.range(450).selectExpr("id AS b", "IF(id % 3 = 0, 0, id % 130) AS key")
@@ -84,6 +90,14 @@ def test_latest_takes_null_as_oldest(spark):
     assert sorted(latest(rows, ["key"], ["at", "value"]).collect()) == [(1, -7, 2), (2, None, 3)]
 
 
+def test_count_up_spreads_one_long_run(spark):
+    lengths = spark.createDataFrame([(0,), (3,), (50_000,)], "length long")
+    counted = count_up(lengths, "length", "step")
+    found = counted.groupBy("length").agg(F.count("*"), F.count_distinct("step"), F.min("step"), F.max("step"))
+    assert sorted(found.collect()) == [(3, 3, 3, 1, 3), (50_000, 50_000, 50_000, 1, 50_000)]
+    assert counted.where("length > 3").select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("count", [1, 10, 70])
 def test_first_free_equals_brute_force(spark, count):
     taken = {

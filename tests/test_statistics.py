@@ -16,7 +16,9 @@ from marketloom.operators.distributions import Distribution
 from marketloom.operators.profiling import drop_constant_columns
 from marketloom.operators.scaling import Scaler
 from marketloom.ratings.queries import ratings_stats_approx
+from marketloom.ratings.reports import approximate_stats
 from marketloom.sources.queries import source_quantiles_approx
+from marketloom.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql, session_settings
 
 
@@ -105,6 +107,8 @@ def test_approximate_rating_stats(spark, larger_tables, empty_tables):
     assert (found.n_ratings, found.avg_rating) == (len(ratings), pytest.approx(ratings.rating.mean()))
     assert found.n_users == pytest.approx(ratings.user_id.nunique(), rel=0.02)
     assert found.n_products == pytest.approx(ratings.product_id.nunique(), rel=0.02)
+    stored = read_table(spark, larger_tables, "ratings")
+    assert approximate_stats(stored.union(stored).repartition(5, "unix_time")).first()[1:3] == found[1:3]
     assert ratings_stats_approx(spark, empty_tables).first() == (0, 0, 0, None, 0)
 
 

@@ -50,6 +50,17 @@ def test_a_batch_is_written_once_and_changes_are_compacted(spark, tmp_path):
     assert len(table.superseded()) == 17
 
 
+def test_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    base = table.replace(spark.range(20_000).selectExpr("id", "0 AS value")).location()
+    for value in (1, 2, 3):
+        table.upsert(spark.range(value, value + 2, numPartitions=1).selectExpr("id", f"{value} AS value"))
+        table.compact()
+    assert table.location() == base and len(table.superseded()) == 4
+    assert table.read().count() == 20_000
+    assert dict(table.read().where("value > 0").collect()) == {1: 1, 2: 2, 3: 3, 4: 3}
+
+
 @pytest.fixture
 def delivered(tmp_path) -> Path:
     """Made-up rating files, in which every tenth line is deliberately damaged."""
