@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketloom.operators.joins import keep_frequent
+from marketloom.operators.joins import keep_frequent, lookup
 from marketloom.operators.ranking import latest
 from marketloom.runtime import Sized, measure
 from marketloom.sources.tables import RATING_SCALE
@@ -32,10 +31,9 @@ def dense_core(ratings: DataFrame, min_user: int, min_product: int) -> DataFrame
     """The current ratings of active users, and of those the ones of well-rated products. Each filter runs once."""
     ratings = ratings.where(IS_ON_SCALE)
     # Most users rate once. Counting rows is cheap, and spares the sort that finds current ratings most of its work.
-    hopefuls = measure(ratings.groupBy("user_id").count().where(f"count >= {min_user}").select("user_id"))
-    if hopefuls.fits_broadcast:
-        ratings = ratings.join(F.broadcast(hopefuls.df), "user_id", "left_semi")
-    of_active_users = keep_frequent(measure(current_ratings(ratings)), "user_id", min_user)
+    hopefuls = ratings.groupBy("user_id").count().where(f"count >= {min_user}").select("user_id")
+    current = measure(current_ratings(lookup(ratings, hopefuls, ["user_id"], "left_semi")))
+    of_active_users = keep_frequent(current, "user_id", min_user)
     return keep_frequent(of_active_users, "product_id", min_product).df
 
 

@@ -94,6 +94,13 @@ def test_explanations_name_the_most_similar_liked_product(spark, odd_tables, tmp
     assert_same_rows(found, run_sql(plain_sql.REASONS_FOR_RECOMMENDED, odd_tables, recommended=lists))
 
 
+def test_one_run_gives_the_estimates_of_a_shorter_one(matrix, model):
+    by_passes = recommenders.factor_test_estimates(matrix, (QUICK.passes, QUICK.passes + 1), QUICK)
+    judged = ["user_id", "product_id", "estimate"]
+    alone = model.predict(matrix.test).select(*judged)
+    assert_same_rows(by_passes.where(f"passes = {QUICK.passes}").select(*judged), alone, tolerance=1e-5)
+
+
 def test_grid_search_beats_the_mean_without_seeing_its_fold(spark, larger_tables):
     matrix = RatingMatrix.of(prepare_ratings(read_table(spark, larger_tables, "ratings")))
     folds = tuning.RatingFolds.of(matrix, PAIR_HASH, 3)

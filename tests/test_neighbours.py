@@ -10,9 +10,11 @@ import pytest
 
 from marketloom import settings
 from marketloom.operators.recommend.matrix import RatingMatrix
-from marketloom.operators.recommend.neighbours import Neighbourhood
+from marketloom.operators.recommend.neighbours import KnnSetting, Neighbourhood
 from marketloom.ratings import plain_sql, queries
-from marketloom.runtime import together
+from marketloom.ratings.prepare import PAIR_HASH
+from marketloom.ratings.recommenders import most_similar
+from marketloom.runtime import measure, together
 from tests.support import assert_same_rows, run_sql, session_settings
 
 HUB_ROUTES = {settings.HUB_ROWS.key: 75, settings.TILE_ROWS.key: 30, settings.TASK_ROWS.key: 100_000}
@@ -82,6 +84,55 @@ def test_a_best_seller_adds_pairs_in_proportion_to_its_raters(spark):
     assert neighbourhood.nearest(5).count() == 5 * users
 
 
+def test_numbers_beyond_32_bits(spark):
+    cells = spark.createDataFrame([(2**40, 1, 4.0), (2**41, 1, 2.0), (7, 2, 1.0)], ["user_no", "product_no", "rating"])
+    targets = spark.createDataFrame([(2**41, 1)], ["entity", "counterpart"])
+    found = Neighbourhood.of(measure(cells), "user").estimates(targets, {0: KnnSetting("user")})
+    assert found.select("neighbours", "estimate").collect() == [(2, 3.0)]
+
+
+def test_baseline_corrected_neighbours_follow_the_similarity_table(spark, tables):
+    matrix = RatingMatrix.of(queries.ratings_prepare(spark, tables))
+    expected = f"""
+        WITH pairs AS ({plain_sql.USER_BASELINE_SIMILARITY})
+        SELECT user_a AS user_id, row_number() OVER (PARTITION BY user_a ORDER BY similarity DESC) AS rank,
+               user_b AS neighbour_id, similarity, n_common
+        FROM (SELECT * FROM pairs UNION ALL SELECT user_b, user_a, n_common, similarity FROM pairs) QUALIFY rank <= 3"""
+    assert_same_rows(most_similar(matrix, "user", 3, "pearson_baseline"), run_sql(expected, tables))
+
+
+def test_search_over_all_measures_fits_baselines_within_each_fold(spark, tables):
+    grid = queries.user_knn_all_measures_grid_search(spark, tables)
+    narrower = run_sql(plain_sql.USER_KNN_GRID_SEARCH, tables).drop_columns("is_best")
+    assert_same_rows(grid.where("measure IN ('cosine', 'pearson')").drop("is_best"), narrower)
+
+    cells = queries.ratings_prepare(spark, tables).selectExpr("*", f"{PAIR_HASH} % 3 AS fold").toPandas()
+    wide = cells.pivot(index="user_id", columns="product_id")
+    stars, folds = wide["rating"].to_numpy(), wide["fold"].to_numpy()
+    errors = [baseline_corrected_error(stars, folds == fold, k=20, min_k=3) for fold in range(3)]
+    [found] = grid.where("measure = 'pearson_baseline' AND k = 20 AND min_k = 3").collect()
+    assert grid.count() == 36 and found.mean_rmse == pytest.approx(np.mean(errors))
+
+
+def baseline_corrected_error(stars: np.ndarray, is_held: np.ndarray, k: int, min_k: int) -> float:
+    """The user-based model on a dense matrix, by brute force."""
+    is_seen = ~np.isnan(stars) & ~is_held
+    mean, user_bias = stars[is_seen].mean(), 0.0
+    for _ in range(10):
+        product_bias = (stars - mean - user_bias).sum(0, where=is_seen) / (10 + is_seen.sum(0))
+        user_bias = ((stars - mean - product_bias).sum(1, where=is_seen) / (15 + is_seen.sum(1)))[:, None]
+    residuals, seen = np.where(is_seen, stars - mean - user_bias - product_bias, 0), is_seen.astype(float)
+    squares, common = residuals**2 @ seen.T, seen @ seen.T
+    similarity = residuals @ residuals.T / np.sqrt(squares * squares.T + 1e-300) * (common - 1) / (common + 99)
+    misses = []
+    for user, product in np.argwhere(is_held):
+        weights = similarity[user] * is_seen[:, product]
+        nearest = [other for other in np.argsort(-weights)[:k] if weights[other] > 0]
+        estimate = np.average(stars[nearest, product], weights=weights[nearest]) if len(nearest) >= min_k else mean
+        misses.append(estimate - stars[user, product])
+    return float(np.sqrt(np.mean(np.square(misses))))
+
+
 def test_unknown_measures_are_refused(spark, tables):
     with pytest.raises(ValueError, match="unknown similarity"):
         queries.user_knn_predictions(spark, tables, measure="jaccard")

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
-from marketloom.customers.prepare import prepare_customers
+from marketloom.customers.prepare import CustomerCleaner, prepare_customers
+from marketloom.customers.queries import customers_scaled_features
 from marketloom.leads.features import LeadEncoder
-from marketloom.leads.prepare import PreparedLeads
+from marketloom.leads.prepare import LeadCleaner, PreparedLeads
+from marketloom.leads.queries import leads_feature_matrix
+from marketloom.operators.scaling import Scaler
 from marketloom.ratings.prepare import prepare_ratings
 from marketloom.sources.tables import ddl, read_table
 from tests.support import assert_same_rows
@@ -16,6 +19,20 @@ def test_customers_with_missing_columns_and_another_year(spark):
     assert sorted(found) == [(100, 40, None, 0, 0, 0), (200, 40, 1, 10, 0, 1)]
 
 
+def test_saved_preparation_treats_later_records_alike(spark, odd_tables, tmp_path):
+    scaled = customers_scaled_features(spark, odd_tables, f"{tmp_path}/customers")
+    cleaner = CustomerCleaner.load(spark, f"{tmp_path}/customers/cleaner")
+    few = cleaner.prepare(read_table(spark, odd_tables, "customer_profiles").where("customer_id > 1500"))
+    rescaled = Scaler.load(spark, f"{tmp_path}/customers/scaler").transform(few, ["customer_id"])
+    assert_same_rows(rescaled, scaled.where("customer_id > 1500"), tolerance=0)
+
+    features = leads_feature_matrix(spark, odd_tables, model_path=f"{tmp_path}/leads")
+    few = read_table(spark, odd_tables, "leads").where("lead_id > 'Z'").distinct().selectExpr("*", "NULL AS is_test")
+    cleaned = LeadCleaner.load(spark, f"{tmp_path}/leads/cleaner").clean(few)
+    encoded = LeadEncoder.load(spark, f"{tmp_path}/leads/encoder").long_form(cleaned)
+    assert_same_rows(encoded.drop("is_test"), features.where("lead_id > 'Z'").drop("is_test"), tolerance=0)
+
+
 def test_lead_split_ignores_order_copies_and_size(spark, tables, both_routes):
     leads = read_table(spark, tables, "leads")
     shuffled = leads.union(leads.where("age > 40")).repartition(7, "age")

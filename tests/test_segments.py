@@ -83,6 +83,16 @@ def test_sweep_reports_true_errors_and_silhouettes(spark, larger_tables):
     assert sweep.squared_error.iloc[-1] <= 1.02 * plain_kmeans_error(points, 10)
 
 
+def test_segments_with_outliers_cover_every_customer(spark, odd_tables):
+    fit = queries.segment_kmeans_keep_outliers(spark, odd_tables).toPandas().sort_values("segment")
+    numbers = run_sql(plain_sql.CUSTOMERS_IMPUTE_KEEP_OUTLIERS, odd_tables).to_pandas().drop(columns="customer_id")
+    points = ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0).to_numpy()
+    to_centres = distances(points, np.stack(fit.centre))
+    assert list(fit.customers) == list(np.bincount(to_centres.argmin(axis=1)))
+    assert fit.squared_error.sum() == pytest.approx((to_centres.min(axis=1) ** 2).sum())
+    assert fit.squared_error.sum() <= 1.01 * plain_kmeans_error(points, 5)
+
+
 def test_elbow():
     assert elbow({2: 100, 3: 50, 4: 40, 5: 35}) == 3
     assert elbow({2: 30, 3: 20, 4: 10}) == elbow({2: 5}) == 2
