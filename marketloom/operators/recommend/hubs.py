@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.expressions import billionths
 from marketloom.operators.joins import lookup, tiled_join
 from marketloom.operators.ranking import count_up, running_totals
-from marketloom.operators.recommend.similarity import pair_sums, sums_for
+from marketloom.operators.recommend.similarity import MEASURES, pair_sums, sums_for
 from marketloom.runtime import Sized, materialize, measure
 
 
@@ -50,9 +51,16 @@ class Twins:
         groups = self.members.bounding(self.members.df.selectExpr(f"entity AS {entity}", f"twin AS {twin}"))
         return lookup(rows, groups, [entity], how)
 
+    def similarities(self, name: str) -> DataFrame:
+        """``twin``, ``other_twin`` and, in billionths, the similarity of members that share nothing but hubs."""
+        sums = self.sums.df.withColumnsRenamed({f"hub_{each}": each for each in sums_for([name])})
+        return sums.selectExpr("twin", "other_twin", f"{billionths(MEASURES[name])} AS {name}")
+
     def add_hub_sums(self, pairs: DataFrame, names: Sequence[str]) -> DataFrame:
         """Complete the sums of pairs ``a``, ``b``, so far taken over ordinary counterparts only."""
-        grouped = self.with_twin(self.with_twin(materialize(pairs), "a", "twin", "left"), "b", "other_twin", "left")
+        if not (self.members.fits_broadcast and self.sums.fits_broadcast):
+            pairs = materialize(pairs)
+        grouped = self.with_twin(self.with_twin(pairs, "a", "twin", "left"), "b", "other_twin", "left")
         totals = {name: F.expr(f"coalesce({name}, 0) + coalesce(hub_{name}, 0)") for name in names}
         return lookup(grouped, self.sums, ["twin", "other_twin"], "left").withColumns(totals).select(*pairs.columns)
 

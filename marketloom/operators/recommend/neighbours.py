@@ -82,8 +82,9 @@ class Neighbourhood:
         return [f"{billionths(f'IF(a = b, 1D, {MEASURES[name]})')} AS {name}" for name in self.measures]
 
     def acquainted(self) -> DataFrame:
-        """Both directions of every pair that shares an ordinary counterpart, judged by those counterparts alone."""
-        scored = self.sums.selectExpr("a", "b", "n_common", *self._formulas)
+        """Both directions of every pair that shares an ordinary counterpart, with its similarities."""
+        sums = self.twins.add_hub_sums(self.sums, sums_for(self.measures)) if self.twins else self.sums
+        scored = sums.selectExpr("a", "b", "n_common", *self._formulas)
         return scored.selectExpr(_BOTH_WAYS, "n_common", *self.measures)
 
     def _scored(self, pairs: DataFrame) -> DataFrame:

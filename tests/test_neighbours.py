@@ -17,7 +17,8 @@ from marketloom.ratings.recommenders import most_similar
 from marketloom.runtime import measure, together
 from tests.support import assert_same_rows, run_sql, session_settings
 
-HUB_ROUTES = {settings.HUB_ROWS.key: 75, settings.TILE_ROWS.key: 30, settings.TASK_ROWS.key: 100_000}
+HUB_ROUTES = {settings.HUB_ROWS.key: 75, settings.TILE_ROWS.key: 200}
+LISTS = ["user_knn_recommendations", "item_knn_recommendations"]
 
 
 @pytest.fixture(scope="module")
@@ -50,16 +51,19 @@ def assert_match_their_sql(spark, folder: str, names: list[str]) -> None:
 
 
 @pytest.mark.parametrize(
-    "names",
+    ("names", "limits"),
     [
-        ["similar_users", "similar_products", "user_similarity"],
-        ["requested_pair_estimates", "knn_evaluation", "user_knn_grid_search"],
-        ["user_knn_recommendations", "item_knn_recommendations"],
+        (["similar_users", "similar_products", "user_similarity"], {settings.TILE_ROWS.key: 30}),
+        (["requested_pair_estimates", "knn_evaluation", "user_knn_grid_search"], {settings.TILE_ROWS.key: 30}),
+        (LISTS, {settings.TILE_ROWS.key: 30}),
+        (LISTS, {settings.TASK_ROWS.key: 1_500}),
+        (LISTS, {settings.TASK_ROWS.key: 1_500, settings.HUB_ROWS.key: 200}),
+        (LISTS[:1], {settings.BROADCAST_BYTES.key: 20_000}),
     ],
-    ids=["nearest", "estimates", "lists"],
+    ids=["nearest", "estimates", "lists", "lists in small blocks", "lists with only heavy users", "lists by joins"],
 )
-def test_results_with_hubs_equal_all_pairs(spark, hub_tables, names):
-    with session_settings(spark, HUB_ROUTES):
+def test_results_with_hubs_equal_all_pairs(spark, hub_tables, names, limits):
+    with session_settings(spark, HUB_ROUTES | limits):
         assert_match_their_sql(spark, hub_tables, names)
 
 
