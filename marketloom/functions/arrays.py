@@ -19,6 +19,22 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_parcels(rows: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs of an array's rows as one binary value each, without a loop over the runs."""
+    data = np.ascontiguousarray(rows).reshape(-1).view(np.uint8)
+    offsets = pa.array(np.r_[0, np.cumsum(sizes)] * (len(data) // max(len(rows), 1)), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(data)])
+
+
+def from_parcels(parcels: pa.BinaryArray, dtype: np.dtype) -> np.ndarray:
+    """The content of all binary values, end to end."""
+    if len(parcels) == 0:
+        return np.empty(0, dtype)
+    _, offsets, data = parcels.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[parcels.offset, parcels.offset + len(parcels)]]
+    return np.frombuffer(data[start:end], dtype)
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several back-to-back runs begins."""
     return np.cumsum(sizes) - sizes

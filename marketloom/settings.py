@@ -45,7 +45,7 @@ def build_session(name: str = "marketloom", master: str | None = None, options:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # The jobs run many short stages; these three cut the fixed cost of each.
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

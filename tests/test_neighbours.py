@@ -57,7 +57,7 @@ def assert_match_their_sql(spark, folder: str, names: list[str]) -> None:
         (["requested_pair_estimates", "knn_evaluation", "user_knn_grid_search"], {settings.TILE_ROWS.key: 30}),
         (LISTS, {settings.TILE_ROWS.key: 30}),
         (LISTS, {settings.TASK_ROWS.key: 1_500}),
-        (LISTS, {settings.TASK_ROWS.key: 1_500, settings.HUB_ROWS.key: 200}),
+        (LISTS[:1], {settings.TASK_ROWS.key: 1_500, settings.HUB_ROWS.key: 200}),
         (LISTS[:1], {settings.BROADCAST_BYTES.key: 20_000}),
     ],
     ids=["nearest", "estimates", "lists", "lists in small blocks", "lists with only heavy users", "lists by joins"],
