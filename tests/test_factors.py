@@ -101,6 +101,13 @@ def test_one_run_gives_the_estimates_of_a_shorter_one(matrix, model):
     assert_same_rows(by_passes.where(f"passes = {QUICK.passes}").select(*judged), alone, tolerance=1e-5)
 
 
+def test_evaluation_compares_both_training_lengths_on_held_out_ratings(spark, tables):
+    judged = queries.factor_evaluation(spark, tables).toPandas().set_index("passes")
+    prepared = run_sql(plain_sql.RATINGS_PREPARE, tables).to_pandas()
+    assert sorted(judged.index) == [20, 30] and "rmse" in judged.best_in[judged.rmse.idxmin()]
+    assert (judged.rmse < 0.95 * prepared.rating[prepared.is_test].std()).all()
+
+
 def test_grid_search_beats_the_mean_without_seeing_its_fold(spark, larger_tables):
     matrix = RatingMatrix.of(prepare_ratings(read_table(spark, larger_tables, "ratings")))
     folds = tuning.RatingFolds.of(matrix, PAIR_HASH, 3)
