@@ -19,15 +19,19 @@ _STRETCH = 4096
 def running_totals(rows: DataFrame | Sized, keys: Sequence[str], order: Order, **amounts: str) -> DataFrame:
     """Add, for each named amount, its sum up to and including the row, and as ``<name>_total`` its group's sum.
 
-    A table that is counted as small takes a plain window. A larger one is cut into ranges of the sort order; each
-    range is summed on its own and lifted by the totals of the ranges before it. ``order`` should leave no ties.
+    A table that is counted as small takes a plain window, and a larger one is summed by range. ``order`` should leave
+    no ties.
     """
     rows = measure(rows)
     if rows.fits_window:
         whole_group = Window.partitionBy(*keys)
         totals = {f"{name}_total": F.expr(f"sum({sql})").over(whole_group) for name, sql in amounts.items()}
         return rows.df.withColumns(_sums_so_far(keys, order, amounts) | totals)
+    return totals_by_range(rows, keys, order, **amounts)
 
+
+def totals_by_range(rows: Sized, keys: Sequence[str], order: Order, **amounts: str) -> DataFrame:
+    """``running_totals`` in even ranges of the sort order, each summed on its own and lifted by those before it."""
     # Range bounds come from a sample, so the cut is stored before it is read twice.
     ranges = rows.df.repartitionByRange(task_count(rows.df.sparkSession, rows.rows), *keys, *order)
     group = f"struct({', '.join(map(quoted, keys)) or 0}) AS _group"

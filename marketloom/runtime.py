@@ -6,22 +6,24 @@ import math
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from marketloom.functions.expressions import exprs, quoted
 from marketloom.settings import BROADCAST_BYTES, TASK_ROWS, WINDOW_ROWS
 
 _CONCURRENT_ACTIONS = 6
 _SESSION_LOCK = threading.Lock()
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,26 +48,38 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def briefly_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for one short step, those of the settings on which the session has made no choice of its own."""
+    """Apply, for one step, those of the settings on which the session has made no choice of its own.
+
+    Steps may overlap in several threads; a setting is withdrawn when the last of them ends.
+    """
     with _SESSION_LOCK:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
+        held = [key for key in defaults if _HOLDERS[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
             spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _HOLDERS[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _SESSION_LOCK:
+            for key in held:
+                _HOLDERS[spark, key] -= 1
+                if not _HOLDERS[spark, key]:
+                    del _HOLDERS[spark, key]
+                    spark.conf.unset(key)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder. The result has no lineage and outlives lost executors.
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark release the shuffle files of what is planned in this step as soon as it has run.
 
-    Spark is told to release the shuffle files that led to it at once. Left to garbage collection, those of an
-    iterative fit would fill the executors' disks.
+    Left to garbage collection, those of an iterative job would fill the executors' disks.
     """
+    return briefly_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder. The result has no lineage and outlives lost executors."""
     shared_folder(df.sparkSession)
-    with briefly_set(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with releasing_shuffles(df.sparkSession):
         once = df.selectExpr("*")
     return once.checkpoint()
 
@@ -96,21 +110,24 @@ def measure(table: DataFrame | Sized, **aggregates: str) -> Sized:
     """Materialize a table and, in the same pass, take its size and any further named aggregates."""
     if isinstance(table, Sized):
         return table
-    fields = table.schema.fields
-    row_bytes = " + ".join([f"{16 + 8 * len(fields)}L", *filter(None, map(_variable_bytes, fields))])
-    wanted = {"_rows": "count(*)", "_bytes": f"sum({row_bytes})", **aggregates}
+    wanted = {"_rows": "count(*)", "_bytes": f"sum({_row_bytes(table.schema)})", **aggregates}
     observation = Observation()
     stored = materialize(table.observe(observation, *exprs(*(f"{sql} AS {name}" for name, sql in wanted.items()))))
     observed = observation.get
     return Sized(stored, observed.pop("_rows"), observed.pop("_bytes") or 0, observed)
 
 
-def _variable_bytes(column: StructField) -> str | None:
-    if isinstance(column.dataType, (StringType, BinaryType)):
-        return f"coalesce(octet_length({quoted(column.name)}), 0)"
-    if isinstance(column.dataType, ArrayType):
-        return f"8L * coalesce(array_size({quoted(column.name)}), 0)"
-    return None
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    terms = [f"{16 + 8 * len(schema)}L"]
+    for column in schema:
+        name = prefix + quoted(column.name)
+        if isinstance(column.dataType, (StringType, BinaryType)):
+            terms.append(f"coalesce(octet_length({name}), 0)")
+        elif isinstance(column.dataType, ArrayType):
+            terms.append(f"8L * coalesce(array_size({name}), 0)")
+        elif isinstance(column.dataType, StructType):
+            terms.append(_row_bytes(column.dataType, f"{name}."))
+    return " + ".join(terms)
 
 
 def task_count(spark: SparkSession, work: float, per_task: float | None = None) -> int:

@@ -27,15 +27,21 @@ def spark():
     session.stop()
 
 
+def _scale_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _scale_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
     """Enough rows for the models to be judged on held-out data."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _scale_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
