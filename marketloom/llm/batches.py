@@ -80,6 +80,7 @@ class PerWorker:
             for batch in batches:
                 for part in slices(batch):
                     yield method(self.get(), part)
+            pa.default_memory_pool().release_unused()
 
         evaluate.__name__ = method.__name__
         return F.arrow_udf(evaluate, return_type)(argument)

@@ -27,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _BYTES = 256
 _REMEMBERED_SEAMS = 1 << 17
+_SORTED_TOGETHER = 1 << 15
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -101,7 +102,7 @@ class _Coder:
         self._tokens = pa.array(tokens, pa.binary())
         self._table = PrefixTable(tokens)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._cache = WordCache(self._encode_each)
+        self._cache = WordCache(self._encode_each, _SORTED_TOGETHER)
 
     def _encode_each(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """In sorted order, each piece is a small edit of the one before, so most of its table is there already."""

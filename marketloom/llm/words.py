@@ -16,7 +16,6 @@ _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 _CACHE_BYTES = 96 << 20
 # What a cached word takes in offsets, use count and hash table, beside its own bytes and its result.
 _ENTRY_BYTES = 64
-_WORDS_AT_ONCE = 1 << 16
 
 
 def words_of(text: str) -> str:
@@ -42,13 +41,12 @@ def word_breaks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class WordCache:
     """Maps whole texts through a function of single words, which is called only for words not seen lately.
 
-    ``compute`` takes a column of words, each with the white space before it, and gives a binary result for each. The
-    cache is bounded: when it is full, the least used words go. It changes the cost of a result, never the result.
+    ``compute`` takes a column of up to ``step`` words, each with the white space before it, and gives a binary result
+    for each. When the cache is full, the least used words go. It changes the cost of a result, never the result.
     """
 
-    def __init__(self, compute: Callable[[pa.BinaryArray], pa.BinaryArray], max_bytes: int = _CACHE_BYTES):
-        self._compute = compute
-        self._max_bytes = max_bytes
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], step: int = 2_048, max_bytes: int = _CACHE_BYTES):
+        self._compute, self._step, self._max_bytes = compute, step, max_bytes
         self._words = self._results = pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int64)
 
@@ -69,7 +67,7 @@ class WordCache:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words, entries = numbered.dictionary, numbered.indices[known:]
-        fresh = (self._words.slice(start, _WORDS_AT_ONCE) for start in range(known, len(self._words), _WORDS_AT_ONCE))
+        fresh = (self._words.slice(start, self._step) for start in range(known, len(self._words), self._step))
         self._results = pa.concat_arrays([self._results, *map(self._compute, fresh)])
         uses = np.bincount(entries.to_numpy(), minlength=len(self._words))
         uses[:known] += self._uses
