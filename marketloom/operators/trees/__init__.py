@@ -3,5 +3,6 @@
 Trees without a depth limit grow with their training data, so they are never gathered in one process, as MLlib's are.
 The design follows PLANET (Panda et al., 2009): the *crown* of a tree, where nodes hold more rows than a task should,
 is split by aggregating histograms across the cluster; rows are then shuffled to the nodes below it, and each of these
-*branches* is finished in one task.
+*branches* is finished in one task. Both apply the same rules to the same bins, so the trees do not depend on where the
+crown ends, and hence neither on the size limits nor on the cluster.
 """
