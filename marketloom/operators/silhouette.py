@@ -20,7 +20,11 @@ from marketloom.operators.points import (
     summands,
 )
 
-PANEL_SIZE = 400
+SILHOUETTE_ERROR = 0.02
+
+# Calibration leaves about a seventh of a distance as noise per panel point. A silhouette compares two such distances,
+# and the allowed error is taken as two standard errors.
+_ERROR_OF_ONE_POINT = 0.4
 
 # A ring holds the members of a cluster whose squared distance from its mean lies within one half octave.
 _RINGS = 128
@@ -55,18 +59,19 @@ def cluster_moments(points: Points, labellings: Sequence[Labelling]) -> list[Mom
 
 
 def mean_silhouettes(
-    points: Points, labellings: Sequence[Labelling], panel_size: int = PANEL_SIZE
+    points: Points, labellings: Sequence[Labelling], error: float = SILHOUETTE_ERROR
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each labelling, the size and the mean Euclidean silhouette of every cluster.
 
     Every point gets its silhouette. Its mean distance to a cluster is taken against a panel that stands for all
     members: the cluster is cut into rings around its mean, and points drawn from each ring are weighted, shifted and
     stretched to that ring's exact count, mean and scatter. Outliers sit in rings of their own, so none is missed.
-    The result is exact for clusters of up to ``panel_size`` members and within a few thousandths beyond.
+    The panels are sized for the allowed absolute ``error``, whatever the number of points; halving it makes them four
+    times as large. A cluster that is no larger than its panel is measured exactly.
     """
     clusters = cluster_moments(points, labellings)
     rings = [_by_ring(labelling, moments.means) for labelling, moments in zip(labellings, clusters)]
-    panels = _draw_panels(points, rings, panel_size)
+    panels = _draw_panels(points, rings, round((_ERROR_OF_ONE_POINT / error) ** 2))
 
     def partial(block: Block) -> np.ndarray:
         sums = []

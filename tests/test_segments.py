@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from marketloom.customers import plain_sql, queries, segment_reports
 from marketloom.customers.segments import CustomerSpace, SegmentModel
+from marketloom.functions.arrays import to_lists
 from marketloom.operators.kmeans import elbow, fit_kmeans
 from marketloom.operators.points import packed_points
 from marketloom.operators.silhouette import Labelling, mean_silhouettes
@@ -104,7 +106,18 @@ def test_fewer_points_than_segments(spark, three_row_tables, empty_tables):
     assert queries.segment_kmeans_fit(spark, empty_tables).count() == 0
 
 
-def test_kmeans_finds_points_that_its_sample_misses(spark):
+def test_kmeans_gives_a_rare_flag_its_own_centre(spark):
+    random = np.random.default_rng(3)
+    points = np.c_[random.normal(size=(200_000, 3)), np.arange(200_000) < 4]
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    vectors = measure(spark.createDataFrame(pa.table({"id": range(len(points)), "features": to_lists(points)})))
+    with packed_points(vectors, "id", 4) as packed:
+        [fit] = fit_kmeans(vectors, packed, [5]).values()
+    assert fit.sizes.min() == 4
+    assert fit.error <= 1.03 * plain_kmeans_error(points, 5)
+
+
+def test_kmeans_finds_the_few_points_that_differ(spark):
     rows = spark.range(150_000).selectExpr("id", "array(IF(id < 3, id + 1D, 0D), 1D) AS features")
     vectors = measure(rows)
     # Enough partitions for partial sums to be added up in two stages.
@@ -145,6 +158,16 @@ def test_silhouette_of_large_clusters_with_copies_and_outliers(spark):
     assert list(means) == pytest.approx(list(exact), abs=0.01)
 
 
+def test_silhouettes_of_skewed_clusters_keep_the_allowed_error(spark):
+    points = np.random.default_rng(9).lognormal(0, 1.5, (5_000, 3))
+    labels = (points[:, 0] > 8).astype(int) + (points[:, 0] > 60)
+    exact = pd.Series(exact_silhouettes(distances(points, points), labels)).groupby(labels).mean()
+    with packed_points(as_vectors(spark, points, labels), "id", 3, label="label") as packed:
+        for error in (0.05, 0.02, 0.008):
+            [(_, means)] = mean_silhouettes(packed, [Labelling(3, lambda block: block.labels)], error)
+            assert list(means) == pytest.approx(list(exact), abs=error)
+
+
 def test_segment_reports_take_any_assignment(spark, tables):
     prepared = CustomerSpace.of(read_table(spark, tables, "customer_profiles")).prepared
     assignment = prepared.df.selectExpr("customer_id", "has_children AS segment_id")
