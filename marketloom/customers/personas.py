@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from marketloom.functions.expressions import exprs, literal, literal_array, quot
 from marketloom.operators.ranking import latest
 from marketloom.operators.scaling import Scaler
 from marketloom.runtime import collect_at_most
+from marketloom.sources.store import Table
 from marketloom.sources.tables import PERSONA_MEASURES
 
 ASSIGNMENT = ("segment_id", "segment_name", "distance")
@@ -43,6 +44,15 @@ class PersonaMatcher:
         cleaner = CustomerCleaner.fit(profiles)
         return cls(cleaner, Scaler.fit(cleaner.prepare(profiles), PERSONA_MEASURES), collect_personas(personas))
 
+    @classmethod
+    def fit_once(cls, profiles: DataFrame, personas: DataFrame, path: str) -> PersonaMatcher:
+        """The matcher saved at ``path``. Only the first call fits it, so later changes to the tables do not move it."""
+        saved = Table(profiles.sparkSession, path)
+        if not saved.exists():
+            saved.replace(None, asdict(cls.fit(profiles, personas)))
+        notes = saved.notes()
+        return cls(CustomerCleaner(**notes["cleaner"]), Scaler(**notes["scaler"]), notes["personas"])
+
     def assign(self, derived: DataFrame) -> DataFrame:
         """Add the ``ASSIGNMENT`` columns to cleaned records. They are null for an implausible record.
 

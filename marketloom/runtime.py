@@ -24,6 +24,7 @@ from marketloom.settings import BROADCAST_BYTES, TASK_ROWS, WINDOW_ROWS
 _CONCURRENT_ACTIONS = 6
 _SESSION_LOCK = threading.Lock()
 _HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+_TEMPORARY = threading.local()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,7 +82,22 @@ def materialize(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     with releasing_shuffles(df.sparkSession):
         once = df.selectExpr("*")
-    return once.checkpoint()
+    stored = once.checkpoint()
+    if (made := getattr(_TEMPORARY, "checkpoints", None)) is not None:
+        made.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the checkpoints that this thread made within it."""
+    outer, _TEMPORARY.checkpoints = getattr(_TEMPORARY, "checkpoints", None), []
+    try:
+        yield
+    finally:
+        made, _TEMPORARY.checkpoints = _TEMPORARY.checkpoints, outer
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Size limits that choose between physical strategies, and a session builder with fitting defaults.
 
-Every limit is a Spark setting, so a cluster can tune it with ``--conf``. Limits decide how work is cut up;
-none of them drops a row.
+Every limit is a Spark setting, so a cluster can tune it with ``--conf``. Limits decide how work is cut up.
+None of them drops a row, and results depend on them only through the order in which fractions are added.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketloom.runtime import briefly_set
+from marketloom.runtime import briefly_set, temporary_results
 
 # State without a watermark outgrows the heap, so it lives on disk, and a batch uploads only what it changed.
 _STATE_ON_DISK = {
@@ -23,12 +23,18 @@ def run_stream(
 ) -> None:
     """Hand the new or changed ``rows`` of each batch to ``write``, which must tolerate getting its last batch again.
 
-    Without an ``interval`` the call returns once everything available is done; with one, it keeps polling.
+    Without an ``interval`` the call returns once everything available is done; with one, it keeps polling. What a
+    batch materializes is removed when it ends, so a long stream does not fill the shared folder.
     """
+
+    def write_and_tidy(batch: DataFrame, number: int) -> None:
+        with temporary_results(batch.sparkSession):
+            write(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress").trigger(**trigger)
     with briefly_set(rows.sparkSession, _STATE_ON_DISK):
-        query = writer.foreachBatch(write).start()
+        query = writer.foreachBatch(write_and_tidy).start()
     try:
         query.awaitTermination()
     finally:

@@ -21,7 +21,8 @@ def track_segments(updates: DataFrame, matcher: PersonaMatcher, output: str, int
 
 
 def stream_segment_assign(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Fix the scaling on the stored customers, stream the available updates, and return the resulting segments."""
-    matcher = PersonaMatcher.fit(read_table(spark, folder, "customer_profiles"), read_table(spark, folder, "personas"))
+    """Stream the available updates and return the segments. The first start fixes the scaling for all later ones."""
+    output = output or fresh_folder(spark, "segments")
+    profiles, personas = (read_table(spark, folder, table) for table in ("customer_profiles", "personas"))
     updates = read_stream(spark, table_path(folder, "customer_updates"), "customer_updates")
-    return track_segments(updates, matcher, output or fresh_folder(spark, "segments")).read()
+    return track_segments(updates, PersonaMatcher.fit_once(profiles, personas, f"{output}/matcher"), output).read()

@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 
 from marketloom.plans.ingest import ingest
+from marketloom.plans.merges import merge_rating_deliveries
+from marketloom.runtime import literal_table
 from marketloom.sources.delimited import RATING_FILES, read_lines
 from marketloom.sources.store import KeyedTable, Table
+from marketloom.sources.tables import ddl
 from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_same_rows, session_settings
 
@@ -93,5 +96,17 @@ def test_ingesting_a_folder_twice_keeps_every_line_once(spark, delivered, tmp_pa
 
 
 def test_a_limit_reads_only_the_first_lines(spark, delivered, tmp_path):
+    # Deliberately corrupt: opening it would fail the job.
+    (delivered / "unopened.csv.gz").write_bytes(b"not compressed")
     delivery = ingest(spark, str(delivered), RATING_FILES, f"{tmp_path}/out", limit=25)
     assert sorted(row.line_id for row in delivery.verdicts().collect()) == list(range(1, 26))
+
+
+def test_the_quarantine_of_merges_keeps_every_delivery_once(spark, tmp_path):
+    # Deliberately damaged lines, made up for the test.
+    nights = [[(1, "a.csv", 1, "first"), (2, None, 2, "nameless")], [(1, "a.csv", 1, "second")]]
+    no_ratings = literal_table(spark, [], ddl("ratings"))
+    for night in (*nights, nights[0]):
+        merge_rating_deliveries(spark, no_ratings, literal_table(spark, night, ddl("rating_lines")), str(tmp_path))
+    quarantine = KeyedTable(spark, f"{tmp_path}/quarantine", ["line_key"]).read()
+    assert sorted(row.raw_line for row in quarantine.collect()) == ["first", "nameless", "second"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,12 +13,13 @@ from pyspark.errors import StreamingQueryException
 
 from marketloom.customers.personas import PersonaMatcher
 from marketloom.leads.models import ForestSetting, LeadStudy
+from marketloom.runtime import shared_folder
 from marketloom.sources.store import KeyedTable
 from marketloom.sources.tables import read_stream, read_table
 from marketloom.streaming import plain_sql
 from marketloom.streaming.leads import score_submissions, stream_lead_scoring
 from marketloom.streaming.ratings import track_daily_ratings, track_product_ratings
-from marketloom.streaming.segments import track_segments
+from marketloom.streaming.segments import stream_segment_assign, track_segments
 from tests.support import assert_same_rows, run_sql
 
 
@@ -71,6 +73,24 @@ def test_segments(spark, rough_run, odd_tables):
     assert_same_rows(found, run_sql(plain_sql.STREAM_SEGMENT_ASSIGN, odd_tables))
 
 
+def test_a_restart_keeps_the_scaling_and_leaves_no_checkpoints(spark, tables, tmp_path):
+    names = ("personas", "customer_profiles", "customer_updates")
+    personas, profiles, updates = (pq.read_table(f"{tables}/{name}.parquet") for name in names)
+    (inbox := tmp_path / "customer_updates.parquet").mkdir()
+    pq.write_table(personas, tmp_path / "personas.parquet")
+    pq.write_table(profiles, tmp_path / "customer_profiles.parquet")
+    pq.write_table(updates[:70], inbox / "1.parquet")
+    stream_segment_assign(spark, str(tmp_path), f"{tmp_path}/out")
+
+    pq.write_table(profiles[:50], tmp_path / "customer_profiles.parquet")
+    pq.write_table(updates[70:], inbox / "2.parquet")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("rdd-*"))
+    found = stream_segment_assign(spark, str(tmp_path), f"{tmp_path}/out")
+    assert set(shared.glob("rdd-*")) <= before
+    assert_same_rows(found, run_sql(plain_sql.STREAM_SEGMENT_ASSIGN, tables))
+
+
 def test_streamed_scores_equal_batch_scores(spark, rough_run, odd_tables, tmp_path):
     study = LeadStudy.of(read_table(spark, odd_tables, "leads"))
     model = study.forest(ForestSetting(trees=20)).save(f"{tmp_path}/model")
