@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import exprs, ratio
-from marketloom.operators.joins import tiled_join
+from marketloom.operators.joins import lookup, tiled_join
+from marketloom.runtime import Sized, materialize, measure
 
 _SHRINKAGE = 100
 
@@ -62,6 +63,11 @@ def sums_for(measures: Sequence[str]) -> list[str]:
     return [name for name in _TERMS if name in used]
 
 
+def _as_side(ratings: DataFrame, side: str) -> DataFrame:
+    values = [name for name in ("rating", "residual") if name in ratings.columns]
+    return ratings.selectExpr("counterpart", f"entity AS {side}", *(f"{name} AS {name}_{side}" for name in values))
+
+
 def pair_sums(
     ratings: DataFrame, measures: Sequence[str], pairs: str = "a < b", key: PairKey | None = None
 ) -> DataFrame:
@@ -70,13 +76,8 @@ def pair_sums(
     The raters of a crowded counterpart meet in tiles, spread over the cluster, and are summed before the next shuffle.
     With a ``key``, the result is partitioned by it and holds it as ``pair``.
     """
-    values = [name for name in ("rating", "residual") if name in ratings.columns]
-    left, right = (
-        ratings.selectExpr("counterpart", f"entity AS {side}", *(f"{name} AS {name}_{side}" for name in values))
-        for side in "ab"
-    )
     sums = exprs(*(f"sum({_TERMS[name]}) AS {name}" for name in sums_for(measures)))
-    met = tiled_join(left, right, "counterpart").where(pairs)
+    met = tiled_join(_as_side(ratings, "a"), _as_side(ratings, "b"), "counterpart").where(pairs)
     if key is None:
         return met.groupBy("a", "b").agg(*sums)
     summed = met.groupBy(*exprs(f"{key.of_pair} AS pair")).agg(*sums)
@@ -90,3 +91,25 @@ def all_similarities(ratings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     formulas = (f"{MEASURES[name]} AS {name}" for name in measures)
     return pair_sums(ratings, measures).selectExpr("a", "b", "n_common", *formulas)
+
+
+def similarities_sharing_two(ratings: Sized, measures: Sequence[str]) -> DataFrame:
+    """As ``all_similarities``, for the entities that share at least two counterparts.
+
+    Such a pair shares one that is the most rated of neither, so each entity's most rated counterpart stays out of the
+    pairing, and a best seller's raters are never paired through it. Of the two left out, only the less rated can be
+    common to both; its terms are added afterwards.
+    """
+    counted = lookup(ratings.df, ratings.df.groupBy("counterpart").count(), ["counterpart"])
+    tops = measure(counted.groupBy("entity").agg(*exprs("max(struct(count, counterpart)) AS top")))
+    rest = materialize(lookup(ratings.df, tops, ["entity"]).where("counterpart != top.counterpart").drop("top"))
+    pairs = materialize(pair_sums(rest, measures))
+    for side in "ab":
+        pairs = lookup(pairs, tops.bounding(tops.df.toDF(side, f"top_{side}")), [side])
+    pairs = pairs.selectExpr("* EXCEPT (top_a, top_b)", "least(top_a, top_b).counterpart AS counterpart")
+    for side in "ab":
+        rated = ratings.bounding(_as_side(ratings.df, side).selectExpr("*", f"true AS by_{side}"))
+        pairs = lookup(pairs, rated, [side, "counterpart"], "left")
+    sums = (f"{name} + IF(by_a AND by_b, {_TERMS[name]}, 0) AS {name}" for name in sums_for(measures))
+    formulas = (f"{MEASURES[name]} AS {name}" for name in measures)
+    return pairs.selectExpr("a", "b", *sums).where("n_common >= 2").selectExpr("a", "b", "n_common", *formulas)

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from marketloom import settings
+from marketloom.operators.recommend import similarity
 from marketloom.operators.recommend.matrix import RatingMatrix
 from marketloom.operators.recommend.neighbours import KnnSetting, Neighbourhood
 from marketloom.ratings import plain_sql, queries
@@ -140,3 +141,16 @@ def baseline_corrected_error(stars: np.ndarray, is_held: np.ndarray, k: int, min
 def test_unknown_measures_are_refused(spark, tables):
     with pytest.raises(ValueError, match="unknown similarity"):
         queries.user_knn_predictions(spark, tables, measure="jaccard")
+
+
+def test_pairs_sharing_two_are_found_without_pairing_a_best_seller_s_raters(spark, monkeypatch):
+    rated = "array('best seller', concat('niche ', id div 3), IF(id % 50 = 0, 'second', concat('own ', id)))"
+    ratings = spark.range(300).selectExpr("id AS entity", f"explode({rated}) AS counterpart")
+    ratings = ratings.where("counterpart != 'best seller' OR entity % 7 > 0")
+    ratings = measure(ratings.selectExpr("*", "1D + pmod(hash(entity, counterpart), 5) AS rating"))
+    wanted = similarity.all_similarities(ratings.df, ["cosine", "pearson"]).where("n_common >= 2").toArrow()
+
+    joins, tiled_join = [], similarity.tiled_join
+    monkeypatch.setattr(similarity, "tiled_join", lambda *sides: joins.append(tiled_join(*sides)) or joins[-1])
+    assert_same_rows(similarity.similarities_sharing_two(ratings, ["cosine", "pearson"]), wanted)
+    assert len(wanted) > 100 and joins[0].count() < 5 * 300
