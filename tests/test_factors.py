@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from marketloom import settings
-from marketloom.operators.recommend import tuning
+from marketloom.operators.recommend import factor_lists, tuning
 from marketloom.operators.recommend.als import factorise
 from marketloom.operators.recommend.factors import FactorModel, FactorSetting
 from marketloom.operators.recommend.matrix import RatingMatrix
@@ -87,6 +89,27 @@ def test_lists_equal_scoring_every_product(spark, matrix, model, count, threshol
         assert_same_rows(found, best_unrated(model, matrix.cells.df.toPandas(), count, threshold))
 
 
+def test_shelves_are_skipped_and_lists_stay_exact_when_nothing_is_clipped(spark, matrix, model, monkeypatch):
+    modest, visits, offers = replace(model, mean=0.0, scale=(-99.0, 99.0)), [], factor_lists._Shelves.offers
+
+    def counted(shelves, visiting, lanes, search):
+        visits.append((visiting.count(), shelves.count))
+        return offers(shelves, visiting, lanes, search)
+
+    monkeypatch.setattr(factor_lists._Shelves, "offers", counted)
+    with session_settings(spark, {settings.BLOCK_BYTES.key: 2_000}):
+        found = recommenders.factor_lists(modest, matrix, 3, None)
+        assert_same_rows(found, best_unrated(modest, matrix.cells.df.toPandas(), 3, None))
+    (to_first_two, shelves), (to_the_rest, _) = visits
+    assert 0 < to_the_rest < 0.6 * to_first_two / 2 * (shelves - 2)
+
+
+def test_recommendations_agree_with_the_saved_model(spark, tables, tmp_path):
+    found = queries.factor_recommendations(spark, tables, model_path=str(tmp_path))
+    prepared = run_sql(plain_sql.RATINGS_PREPARE, tables).to_pandas()
+    assert_same_rows(found, best_unrated(FactorModel.load(spark, str(tmp_path)), prepared, 10, 3.5))
+
+
 def test_explanations_name_the_most_similar_liked_product(spark, odd_tables, tmp_path):
     found = queries.explained_recommendations(spark, odd_tables, model_path=str(tmp_path))
     prepared = run_sql(plain_sql.RATINGS_PREPARE, odd_tables).to_pandas()
