@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.customers.personas import PersonaMatcher
 from marketloom.customers.segments import SEGMENTS
 from marketloom.leads.models import FOREST_TREES, SEARCH_TRIALS
-from marketloom.plans import exploration, lead_conversion, merges, recommender, segmentation
+from marketloom.plans import exploration, lead_conversion, merges, recommender, recommender_selection, segmentation
 from marketloom.plans.ingest import LAYOUTS, ingest, load_source
 from marketloom.ratings.prepare import MIN_PRODUCT_RATINGS, MIN_USER_RATINGS
 from marketloom.settings import build_session
@@ -34,7 +34,8 @@ _OPTIONS = {
     "updates": {"required": True, "help": "Parquet table of newer customer records"},
     "submissions": {"required": True, "help": "Parquet table of open leads"},
     "personas": {"help": "Parquet table of the named segments"},
-    "model": {"required": True, "help": "folder of a saved tree or forest"},
+    "model": {"required": True, "help": "folder of a model that an earlier job saved"},
+    "requests": {"required": True, "help": "Parquet table of the pairs to estimate"},
     "segments": {"type": int, "default": SEGMENTS},
     "trials": {"type": int, "default": SEARCH_TRIALS, "help": "forest settings to try; 0 skips the search"},
     "trees": {"type": int, "default": FOREST_TREES},
@@ -76,6 +77,14 @@ def _segment(spark: SparkSession, args: Namespace) -> DataFrame:
     return segmented.groupBy("segment", "segment_name").count().orderBy("segment")
 
 
+@_job("segment-new-customers", "customers", "lines", "model")
+def _segment_new_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Place delivered customers in the segments of a saved model."""
+    profiles = load_source(spark, args.customers, "customer_profiles", f"{args.output}/history")
+    placed = segmentation.segment_new_customers(spark, profiles, args.lines, args.model, args.output)
+    return placed.groupBy("segment", "is_new").count().orderBy("segment", "is_new")
+
+
 @_job("train-leads", "leads", "trials", "trees", "seed")
 def _train_leads(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune, save and compare the conversion models."""
@@ -89,6 +98,25 @@ def _score_leads(spark: SparkSession, args: Namespace) -> DataFrame:
     return lead_conversion.score_open_leads(spark, submissions, args.model, args.output).orderBy("rank")
 
 
+@_job("profile-leads", "leads", "seed")
+def _profile_leads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Describe the leads of each priority band."""
+    return lead_conversion.profile_likely_leads(spark, args.leads, args.output, args.seed)
+
+
+@_job("select-recommender", "ratings")
+def _select_recommender(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tune the three recommenders and name the best."""
+    return recommender_selection.select_recommender(spark, args.ratings, args.output)
+
+
+@_job("answer-requests", "requests", "ratings", "model")
+def _answer_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Estimate requested ratings with a saved factor model."""
+    requests = load_source(spark, args.requests, "rating_requests", args.output)
+    return recommender.answer_from_saved_model(spark, requests, args.ratings, args.model, args.output)
+
+
 @_job("train-recommenders", "ratings", "min-user", "min-product")
 def _train_recommenders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and compare the recommenders."""
@@ -123,7 +151,8 @@ def _stream_segments(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.personas:
         raise SystemExit("stream-segments needs --personas")
     profiles = load_source(spark, args.customers, "customer_profiles", args.output)
-    matcher = PersonaMatcher.fit(profiles, load_source(spark, args.personas, "personas", args.output))
+    personas = load_source(spark, args.personas, "personas", args.output)
+    matcher = PersonaMatcher.fit_once(profiles, personas, f"{args.output}/matcher")
     updates = read_stream(spark, args.updates, "customer_updates", args.files_per_batch)
     return track_segments(updates, matcher, args.output, args.interval).read()
 

@@ -86,6 +86,17 @@ SELECT customer_id,
 FROM (SELECT *, max({_ENROLLED}) OVER () - {_ENROLLED} AS tenure_days FROM customers)
 """
 
+_SOURCE_NUMBERS = [name for name, kind in CUSTOMER.items() if kind != "string" and name != "customer_id"]
+
+CUSTOMERS_DROP_CONSTANT_COLUMNS = f"""
+WITH long AS (
+    SELECT customer_id, unnest({_SOURCE_NUMBERS}) AS column_name, unnest(range({len(_SOURCE_NUMBERS)})) AS place,
+           nullif(unnest([{", ".join(_SOURCE_NUMBERS)}]::DOUBLE[]), 'nan') AS column_value
+    FROM (SELECT DISTINCT * FROM customer_profiles)
+)
+SELECT customer_id, column_name, (dense_rank() OVER (ORDER BY place))::INT AS ordinal, column_value
+FROM long WHERE place IN (SELECT place FROM long GROUP BY place HAVING min(column_value) < max(column_value))"""
+
 CUSTOMERS_SCALED_FEATURES = f"{_SCALED} SELECT * FROM scaled"
 
 CUSTOMERS_NUMERIC_SUMMARY = f"{_PREPARED}, {long_form('prepared', _NUMERIC)} {summary(_NUMERIC)}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import day_first_date, finite, literal, quoted, row_sum
 from marketloom.operators.distributions import Distribution
-from marketloom.operators.profiling import numeric_columns, present_columns
+from marketloom.operators.profiling import drop_constant_columns, numeric_columns, present_columns
 from marketloom.runtime import materialize
 from marketloom.sources.store import Fitted
 
@@ -78,6 +78,14 @@ def feature_columns(prepared: DataFrame) -> list[str]:
     return numeric_columns(prepared, without=["customer_id", "year_birth"])
 
 
+def varying_numbers(profiles: DataFrame) -> DataFrame:
+    """Each customer's id and those numeric columns that hold at least two different values. NaN becomes null."""
+    numbers, types = numeric_columns(profiles, without=["customer_id"]), dict(profiles.dtypes)
+    kept = drop_constant_columns(profiles.select(*numbers)).columns
+    cleaned = (f"nanvl({name}, NULL) AS {name}" if types[name] == "double" else name for name in kept)
+    return one_per_customer(profiles.selectExpr("customer_id", *cleaned))
+
+
 def impute_keeping_outliers(profiles: DataFrame) -> DataFrame:
     """Every customer, with all gaps filled by medians and ``tenure_days`` counted back from the newest enrolment."""
     numbers = numeric_columns(profiles, without=["customer_id", *BOOKKEEPING])

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.customers import reports, segment_reports
 from marketloom.customers.personas import ASSIGNMENT, PersonaMatcher, migration
-from marketloom.customers.prepare import impute_keeping_outliers, prepare_customers
-from marketloom.customers.segments import SEGMENTS, CustomerSpace, PersonaSegments, segments_with_outliers
+from marketloom.customers.prepare import impute_keeping_outliers, prepare_customers, varying_numbers
+from marketloom.customers.segments import SEGMENTS, CustomerSpace, PersonaSegments, SegmentModel, segments_with_outliers
+from marketloom.functions.expressions import literal_array
 from marketloom.operators.profiling import numeric_columns, numeric_summary, preview
-from marketloom.runtime import fresh_folder
+from marketloom.runtime import fresh_folder, materialize
 from marketloom.sources.store import Table
 from marketloom.sources.tables import read_table
 
@@ -48,6 +49,19 @@ def customers_impute_keep_outliers(spark: SparkSession, folder: str) -> DataFram
     return impute_keeping_outliers(_profiles(spark, folder))
 
 
+def customers_drop_constant_columns(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the numeric customer table without the columns that never vary, and return it in long form."""
+    table = Table(spark, output or fresh_folder(spark, "varying")).replace(varying_numbers(_profiles(spark, folder)))
+    written = table.read()
+    kept = written.columns[1:]
+    return written.selectExpr("customer_id", f"posexplode(array({', '.join(kept)})) AS (place, value)").selectExpr(
+        "customer_id",
+        f"string({literal_array(kept)}[place]) AS column_name",
+        "place + 1 AS ordinal",
+        "double(value) AS column_value",
+    )
+
+
 def customers_scaled_features(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Each customer's features as z-scores, so that none dominates a distance. Saves ``cleaner`` and ``scaler``."""
     space, model_path = _space(spark, folder), model_path or fresh_folder(spark, "customer-scaling")
@@ -171,6 +185,19 @@ def segment_income_spending_grid(spark: SparkSession, folder: str) -> DataFrame:
     return segment_reports.income_spending_grid(_members(spark, folder))
 
 
+def fitted_segment_report(spark: SparkSession, folder: str, saved_model: str | None = None) -> DataFrame:
+    """Size, mean, standing and spread of nineteen metrics in the k-means segments, fitted anew or as saved."""
+    if saved_model:
+        model = SegmentModel.load(spark, saved_model)
+        prepared = model.cleaner.prepare(_profiles(spark, folder))
+    else:
+        space = _space(spark, folder)
+        model, prepared = space.fit(), space.prepared.df
+    members = segment_reports.named(materialize(model.assign(prepared)).withColumnRenamed("segment", "segment_id"))
+    report = segment_reports.full_report(members).withColumnRenamed("segment_id", "segment")
+    return report.join(model.centres(spark).select("segment", "centre"), "segment")
+
+
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Who stays, moves, joins or drops out once the pending updates apply."""
     return migration(_profiles(spark, folder), read_table(spark, folder, "customer_updates"), _matcher(spark, folder))

@@ -27,6 +27,7 @@ PROFILE_METRICS = (
     "num_store_purchases",
     "has_children",
 )
+REPORT_METRICS = (*PROFILE_METRICS, "recency", "kidhome", "teenhome")
 _BOX = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
@@ -80,6 +81,18 @@ def box_stats(members: DataFrame, metrics: Sequence[str] = PROFILE_METRICS) -> D
     return boxes.selectExpr("segment_id", "column_name AS metric", "segment_name", "mean", *_BOX)
 
 
+def full_report(members: DataFrame, metrics: Sequence[str] = REPORT_METRICS) -> DataFrame:
+    """Per segment and metric: the segment's size, the profile and the box. ``members`` is read three times."""
+    sizes = members.groupBy("segment_id").agg(F.expr("count(*) AS customers"))
+    return (
+        profiles(members, metrics)
+        .join(sizes, "segment_id")
+        .join(box_stats(members, metrics), ["segment_id", "metric"], "left")
+        .select("segment_id", "metric", "customers", "n", "mean_value", "z_score", *_BOX[1:])
+        .fillna({"n": 0, "outliers": 0})
+    )
+
+
 def spending_by_category(members: DataFrame) -> DataFrame:
     category = f"substr(metric, {len('mnt_') + 1}) AS category"
     return box_stats(members, SPENDING).selectExpr("segment_id", category, "segment_name", "mean AS avg_spend", *_BOX)

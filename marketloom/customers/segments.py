@@ -38,17 +38,25 @@ class SegmentModel:
 
     def assign(self, prepared: DataFrame) -> DataFrame:
         """Add each prepared customer's nearest ``segment``."""
+        return self.locate(prepared).drop("distance")
+
+    def locate(self, prepared: DataFrame) -> DataFrame:
+        """Add the nearest ``segment`` and the ``distance`` to its centre. A model without segments places nobody."""
         centres = self.clustering.centres
-        vectors = prepared.selectExpr("*", f"{self.scaler.vector()} AS features")
+        vectors = prepared.where(str(len(centres) > 0)).selectExpr("*", f"{self.scaler.vector()} AS features")
 
         def segment(features: np.ndarray, _: pa.RecordBatch) -> dict:
-            return {"segment": nearest_centre(features, centres).astype(np.int32)}
+            nearest = nearest_centre(features, centres).astype(np.int32)
+            return {"segment": nearest, "distance": np.linalg.norm(features - centres[nearest], axis=1)}
+
+        return map_vectors(vectors, len(self.scaler.columns), segment, "segment int, distance double")
 
-        return map_vectors(vectors, len(self.scaler.columns), segment, "segment int")
+    def centres(self, spark: SparkSession) -> DataFrame:
+        return _centres_table(spark, self.clustering)
 
     def save(self, spark: SparkSession, path: str) -> None:
         notes = {"cleaner": asdict(self.cleaner), "scaler": asdict(self.scaler), "fit_seconds": self.fit_seconds}
-        Table(spark, path).replace(_centres_table(spark, self.clustering), notes)
+        Table(spark, path).replace(self.centres(spark), notes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:

@@ -42,6 +42,11 @@ def mapped(expression: str, mapping: Mapping, otherwise: str = "NULL") -> str:
     return f"CASE {expression} {cases} ELSE {otherwise} END" if mapping else otherwise
 
 
+def readable(name: str) -> str:
+    """A column name as a label: spaces for underscores, and each word capitalised."""
+    return f"initcap(replace({name}, '_', ' '))"
+
+
 def finite(expression: str) -> str:
     """The value as a double, with NaN and the infinities turned into null."""
     return f"CASE WHEN abs(double({expression})) < double('inf') THEN double({expression}) END"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.functions.expressions import literal
 from marketloom.leads import reports
 from marketloom.leads.features import LeadEncoder
-from marketloom.leads.models import BALANCED_FOREST, LeadModel, LeadStudy
+from marketloom.leads.models import BALANCED_FOREST, SEARCH_TRIALS, WIDE_SEARCH_SPACE, LeadModel, LeadStudy
 from marketloom.leads.prepare import MEASURES, PreparedLeads, clean_leads, encode_text, labelled_leads, split_leads
 from marketloom.operators.distributions import Distribution
 from marketloom.operators.joins import stack
@@ -158,6 +158,18 @@ def lead_forest_search(spark: SparkSession, folder: str, model_path: str | None
     return trials
 
 
+def lead_balanced_forest_search(
+    spark: SparkSession, folder: str, trials: int = SEARCH_TRIALS, model_path: str | None = None
+) -> DataFrame:
+    """A wider search, tree count included, for the balanced forest. The saved winner is judged on held-out leads."""
+    study = _study(spark, folder)
+    searched, best = study.search_forests(trials, BALANCED_FOREST, WIDE_SEARCH_SPACE)
+    judged = study.tally({"winner": _saved(spark, study.forest(best), model_path)}).metrics().first()
+    figures = {name: literal(judged and judged[name]) for name in ("accuracy", "roc_auc", "pr_auc")}
+    of_winner = (f"IF(is_best, double({figure}), NULL) AS test_{name}" for name, figure in figures.items())
+    return searched.selectExpr("*", *of_winner)
+
+
 def lead_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """What pruning, bagging and class weights each gain: the four untuned models on the held-out leads."""
     study = _study(spark, folder)

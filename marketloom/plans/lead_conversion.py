@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.leads.models import FOREST_TREES, SEARCH_TRIALS, ForestSetting, LeadModel, LeadStudy
-from marketloom.operators.classification import METRICS
+from marketloom.leads.profile import band_profile
+from marketloom.operators.classification import METRICS, priority_band
 from marketloom.plans.exploration import lead_reports, rounded, write_reports
 from marketloom.plans.ingest import load_source
 from marketloom.runtime import fresh_folder, materialize, together
@@ -65,6 +66,20 @@ def score_open_leads(spark: SparkSession, submissions: DataFrame, model_path: st
     return Table(spark, f"{output}/ranked_leads").replace(ranked).read()
 
 
+def profile_likely_leads(spark: SparkSession, leads: DataFrame | str, output: str, seed: int = 42) -> DataFrame:
+    """Band the held-out leads by a forest's scores, and write ``scored_leads`` and ``band_profile``."""
+    study = LeadStudy.of(load_source(spark, leads, "leads", output), seed)
+    band = f"{priority_band('probability')} AS band"
+    scores = study.test_scores(study.forest()).selectExpr("lead_id", "probability", band)
+    scored = Table(spark, f"{output}/scored_leads").replace(study.prepared.leads.df.join(scores, "lead_id"))
+    return Table(spark, f"{output}/band_profile").replace(band_profile(scored.read())).read()
+
+
+def likely_lead_profile_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the profiling job on the source tables, and return what sets the likely leads apart from the others."""
+    return profile_likely_leads(spark, read_table(spark, folder, "leads"), output or fresh_folder(spark, "profile"))
+
+
 def lead_conversion_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the lead job on the source tables, and return how both models do on the held-out leads."""
     return run_lead_conversion(spark, read_table(spark, folder, "leads"), output or fresh_folder(spark, "leads"))

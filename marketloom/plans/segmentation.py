@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.customers import segment_reports
 from marketloom.customers.personas import collect_personas
-from marketloom.customers.segments import SEGMENTS, SWEEP, CustomerSpace
+from marketloom.customers.segments import SEGMENTS, SWEEP, CustomerSpace, SegmentModel
 from marketloom.functions.expressions import mapped
+from marketloom.operators.ranking import latest
 from marketloom.plans.exploration import customer_reports, write_reports
-from marketloom.plans.ingest import load_source
+from marketloom.plans.ingest import ingest, load_source
 from marketloom.runtime import fresh_folder, materialize, together
-from marketloom.sources.tables import read_table
+from marketloom.sources.delimited import CUSTOMER_FILES
+from marketloom.sources.store import Table
+from marketloom.sources.tables import CUSTOMER, read_table
 
 
 def run_segmentation(
@@ -57,3 +60,27 @@ def segmentation_run(spark: SparkSession, folder: str, output: str | None = None
     profiles, personas = (read_table(spark, folder, table) for table in ("customer_profiles", "personas"))
     segmented = run_segmentation(spark, profiles, output or fresh_folder(spark, "segmentation"), personas)
     return segmented.select("customer_id", "income", "age", "total_spending", "segment", "segment_name")
+
+
+def segment_new_customers(
+    spark: SparkSession, profiles: DataFrame, lines: DataFrame | str, model_path: str, output: str
+) -> DataFrame:
+    """Place stored and newly delivered customers in a saved model's segments, and write ``extended_customers``.
+
+    ``lines`` is a table of lines or a path of tab-separated files. Bad lines are quarantined, lines about stored
+    customers are passed over, and of several about one new customer the last counts. Nothing is refitted.
+    """
+    model = SegmentModel.load(spark, model_path)
+    accepted = ingest(spark, lines, CUSTOMER_FILES, f"{output}/delivery").accepted.read()
+    new = latest(accepted, ["customer_id"], ["line_id"]).join(profiles, "customer_id", "left_anti")
+    everyone = profiles.selectExpr(*CUSTOMER, "false AS is_new").union(new.selectExpr(*CUSTOMER, "true"))
+    return Table(spark, f"{output}/extended_customers").replace(model.locate(model.cleaner.prepare(everyone))).read()
+
+
+def new_customers_segment_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fit and save segments on the stored customers, then place the delivered ones with the saved model."""
+    output = output or fresh_folder(spark, "new-customers")
+    profiles, lines = (read_table(spark, folder, table) for table in ("customer_profiles", "customer_lines"))
+    CustomerSpace.of(profiles).fit().save(spark, f"{output}/segment_model")
+    placed = segment_new_customers(spark, profiles, lines, f"{output}/segment_model", output)
+    return placed.select("customer_id", "is_new", "income", "age", "total_spending", "segment", "distance")

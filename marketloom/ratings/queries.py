@@ -29,14 +29,23 @@ from marketloom.ratings.prepare import (
     current_ratings,
     prepare_ratings,
 )
-from marketloom.ratings.recommenders import FACTORS, ITEM_KNN, KNN_MODELS, LIST_LENGTH, QUALITY, USER_KNN
+from marketloom.ratings.recommenders import (
+    FACTOR_GRID,
+    FACTORS,
+    FOLDS,
+    ITEM_KNN,
+    ITEM_KNN_GRID,
+    KNN_MODELS,
+    LIST_LENGTH,
+    QUALITY,
+    USER_KNN,
+    USER_KNN_GRID,
+)
 from marketloom.runtime import Sized, fresh_folder, together
 from marketloom.sources.tables import RATING_SCALE, read_table
 
 log = logging.getLogger(__name__)
 
-FOLDS = 3
-
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "ratings")
@@ -205,17 +214,17 @@ def recommender_monthly_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_knn_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validated error of the user-based model by measure and neighbourhood size."""
-    return tuning.knn_grid_search(*_folded(spark, folder), "user", ("cosine", "pearson"), (20, 40, 60), (1, 3, 5))
+    return tuning.knn_grid_search(*_folded(spark, folder), "user", *USER_KNN_GRID)
 
 
 def user_knn_all_measures_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """The same search over all four measures, the baseline-corrected one included."""
-    return tuning.knn_grid_search(*_folded(spark, folder), "user", list(MEASURES), (20, 40, 60), (1, 3, 5))
+    return tuning.knn_grid_search(*_folded(spark, folder), "user", list(MEASURES), *USER_KNN_GRID[1:])
 
 
 def item_knn_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validated error of the product-based model by measure and neighbourhood size."""
-    return tuning.knn_grid_search(*_folded(spark, folder), "product", ("cosine", "msd"), (10, 20, 30), (3, 6, 9))
+    return tuning.knn_grid_search(*_folded(spark, folder), "product", *ITEM_KNN_GRID)
 
 
 def user_knn_recommendations(
@@ -245,7 +254,7 @@ def factor_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def factor_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Validated error of the factor model by number of passes and regularisation."""
-    return tuning.factor_grid_search(*_folded(spark, folder), FACTORS, (20, 30, 40), (0.02, 0.05, 0.1), RATING_SCALE)
+    return tuning.factor_grid_search(*_folded(spark, folder), FACTORS, *FACTOR_GRID, RATING_SCALE)
 
 
 def factor_recommendations(
@@ -259,6 +268,24 @@ def factor_recommendations(
     return recommenders.factor_lists(*_factored(spark, folder, model_path), count, threshold)
 
 
+def factor_unclipped_recommendations(
+    spark: SparkSession,
+    folder: str,
+    count: int = LIST_LENGTH,
+    threshold: float | None = LIKED_FROM,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Each active user's best unrated products by a saved factor model's score before it is clipped to the scale."""
+    return recommenders.unclipped_lists(*_factored(spark, folder, model_path), count, threshold)
+
+
+def requested_factor_estimates(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """A saved factor model's answer to every request for an estimated rating, be the pair rated, unrated or unknown."""
+    model, matrix = _factored(spark, folder, model_path)
+    training = matrix.cells.bounding(matrix.cells.df.where("NOT is_test"))
+    return recommenders.factor_answers(model, training, read_table(spark, folder, "rating_requests"))
+
+
 def explained_recommendations(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Factor recommendations with a "because you liked" for each."""
     return recommenders.explained_lists(*_factored(spark, folder, model_path))

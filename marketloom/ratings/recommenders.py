@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from marketloom.operators.recommend.baselines import Baselines
 from marketloom.operators.recommend.evaluation import estimate_quality
 from marketloom.operators.recommend.factor_lists import factor_top_products
 from marketloom.operators.recommend.factors import FactorModel, FactorSetting, estimates_by_setting
-from marketloom.operators.recommend.matrix import CELL, RatingMatrix, other_side
+from marketloom.operators.recommend.matrix import CELL, SIDES, RatingMatrix, other_side
 from marketloom.operators.recommend.neighbours import KnnSetting, Neighbourhood, as_cells, knn_estimates, seen_from
-from marketloom.operators.recommend.similarity import all_similarities
+from marketloom.operators.recommend.similarity import all_similarities, similarities_sharing_two
 from marketloom.ratings.prepare import LIKED_FROM, PAIR
 from marketloom.runtime import Sized, materialize, together
 from marketloom.sources.tables import RATING_SCALE
@@ -30,6 +32,11 @@ KNN_MODELS = {
     "item_tuned": ITEM_KNN,
 }
 FACTORS = FactorSetting()
+FOLDS = 3
+# What the searches try: measures, neighbours and fewest neighbours; passes and regularisations.
+USER_KNN_GRID = ("cosine", "pearson"), (20, 40, 60), (1, 3, 5)
+ITEM_KNN_GRID = ("cosine", "msd"), (10, 20, 30), (3, 6, 9)
+FACTOR_GRID = (20, 30, 40), (0.02, 0.05, 0.1)
 LIST_LENGTH = 10
 QUALITY = ("rmse", f"precision_at_{LIST_LENGTH}", f"recall_at_{LIST_LENGTH}", f"f1_at_{LIST_LENGTH}")
 
@@ -40,8 +47,12 @@ def similarity_table(
     training: DataFrame, side: str, measures: Sequence[str] = ("cosine", "msd", "pearson")
 ) -> DataFrame:
     """The similarities of every two users, or products, that have a rating in common."""
-    ratings = training.withColumnsRenamed({f"{side}_id": "entity", f"{other_side(side)}_id": "counterpart"})
-    return all_similarities(ratings, measures).withColumnsRenamed({"a": f"{side}_a", "b": f"{side}_b"})
+    pairs = all_similarities(_as_entities(training, side), measures)
+    return pairs.withColumnsRenamed({"a": f"{side}_a", "b": f"{side}_b"})
+
+
+def _as_entities(ratings: DataFrame, side: str) -> DataFrame:
+    return ratings.withColumnsRenamed({f"{side}_id": "entity", f"{other_side(side)}_id": "counterpart"})
 
 
 def _deviations(prepared: Sized) -> tuple[Sized, float | None]:
@@ -65,8 +76,8 @@ def baseline_similarity_table(prepared: Sized, side: str) -> DataFrame:
     """Similarity after the offsets are removed. One common rating always shrinks to 0, so such pairs are left out."""
     deviations, _ = _deviations(prepared)
     residuals = Baselines.fit(deviations, *PAIR).residuals(deviations.df)
-    pairs = similarity_table(residuals.df, side, ["pearson_baseline"])
-    return pairs.where("n_common >= 2").withColumnRenamed("pearson_baseline", "similarity")
+    pairs = similarities_sharing_two(residuals.bounding(_as_entities(residuals.df, side)), ["pearson_baseline"])
+    return pairs.toDF(f"{side}_a", f"{side}_b", "n_common", "similarity")
 
 
 def most_similar(matrix: RatingMatrix, side: str, count: int = 5, measure: str = "cosine") -> DataFrame:
@@ -122,6 +133,27 @@ def answer_requests(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     )
 
 
+def factor_answers(model: FactorModel, training: Sized, requests: DataFrame) -> DataFrame:
+    """The factor model's estimate for each request, which of its sides the model knows, and any training rating."""
+    answers = requests.select("request_id", *PAIR).dropDuplicates(["request_id"])
+    known = training.bounding(training.df.selectExpr(*PAIR, "rating AS known_rating"))
+    answers = lookup(model.predict(answers), known, PAIR, "left")
+    for side in SIDES:
+        members = model.side(side).df.selectExpr(f"{side}_id", f"true AS {side}_known")
+        answers = lookup(answers, members, [f"{side}_id"], "left").fillna({f"{side}_known": False})
+    return answers.select("request_id", *PAIR, "known_rating", "user_known", "product_known", "estimate")
+
+
+def unclipped_lists(
+    model: FactorModel, matrix: RatingMatrix, count: int = LIST_LENGTH, threshold: float | None = LIKED_FROM
+) -> DataFrame:
+    """Lists by the ``score`` before clipping, so that taste and not the product id orders the five-star estimates."""
+    low, high = map(literal, model.scale)
+    lists = factor_top_products(replace(model, scale=(-math.inf, math.inf)), matrix, count, threshold, decimals=9)
+    estimate = f"least(greatest(score, {low}), {high}) AS estimate"
+    return matrix.with_ids(lists).selectExpr("user_id", "rank", "product_id", "score", estimate)
+
+
 def factor_lists(
     model: FactorModel,
     matrix: RatingMatrix,

@@ -13,10 +13,11 @@ from marketloom.leads.plain_sql import LEADS_PREPARE
 from marketloom.operators.recommend.factors import FactorModel, FactorSetting
 from marketloom.plans import plain_sql, recommender
 from marketloom.plans.exploration import profile_reports_run
-from marketloom.plans.lead_conversion import run_lead_conversion
+from marketloom.plans.lead_conversion import lead_conversion_run, run_lead_conversion
 from marketloom.plans.merges import customers_merge_updates, merge_rating_deliveries
 from marketloom.plans.segmentation import run_segmentation, segmentation_run
 from marketloom.ratings.plain_sql import KNN_EVALUATION, RATINGS_MOST_ACTIVE
+from marketloom.runtime import together
 from marketloom.sources.store import Table
 from marketloom.sources.tables import read_table
 from tests.support import assert_same_rows, best_unrated, roc_area, run_sql
@@ -32,6 +33,13 @@ def as_files(tables: str, lines: str, folder: Path) -> str:
     return str(folder)
 
 
+def kept_after_merging(tables: str) -> pd.DataFrame:
+    kept = run_sql(plain_sql.RATINGS_MERGE_DELIVERIES, tables).to_pandas()
+    for column, least in (("user_id", 50), ("product_id", 5)):
+        kept = kept[kept.groupby(column).rating.transform("size") >= least]
+    return kept
+
+
 def test_reports_are_replaced_not_added_to(spark, tables, tmp_path):
     everything = profile_reports_run(spark, tables, str(tmp_path)).collect()
     assert len(everything) == 15 and all(row.row_count > 0 for row in everything)
@@ -72,6 +80,28 @@ def test_lead_comparison_agrees_with_the_saved_models(spark, odd_tables, tmp_pat
         assert Table(spark, f"{tmp_path}/{report}").read().count() > 0
 
 
+def test_lead_job_with_its_real_settings(spark, tables, tmp_path):
+    comparison = {row.model: row for row in lead_conversion_run(spark, tables, str(tmp_path)).collect()}
+    assert set(comparison) == {"decision_tree", "random_forest"}
+    assert all(row.tp + row.fp + row.fn + row.tn == row.test_leads and row.roc_auc > 0.7 for row in comparison.values())
+    assert Table(spark, f"{tmp_path}/forest_search").read().count() == 25
+    assert LeadModel.load(spark, f"{tmp_path}/models/random_forest").ensemble.trees == 400
+
+
+def test_recommender_jobs_with_their_real_settings(spark, larger_tables, tmp_path):
+    comparison, lists = together(
+        spark,
+        lambda: recommender.recommender_run(spark, larger_tables).toPandas().set_index("model"),
+        lambda: recommender.recommendations_nightly_refresh(spark, larger_tables, str(tmp_path)),
+    )
+    kept = kept_after_merging(larger_tables)
+    assert comparison.rmse.idxmin() == "factor" and comparison.rmse["factor"] < 0.9 * kept.rating.std()
+    model = FactorModel.load(spark, f"{tmp_path}/models/factor")
+    assert_same_rows(lists, best_unrated(model, kept, 10, 3.5))
+    estimates = all_factor_estimates(model, kept).stack()[list(zip(kept.user_id, kept.product_id))]
+    assert ((estimates.to_numpy() - kept.rating) ** 2).mean() ** 0.5 < 0.85 * kept.rating.std()
+
+
 def test_recommender_run(spark, tables, tmp_path):
     comparison = recommender.run_recommender(spark, f"{tables}/ratings.parquet", str(tmp_path), factors=QUICK)
     assert_same_rows(Table(spark, f"{tmp_path}/model_comparison").read(), comparison, tolerance=5.1e-5)
@@ -99,9 +129,7 @@ def test_a_stopped_refresh_keeps_the_earlier_lists_and_can_be_restarted(spark, t
     assert_same_rows(Table(spark, f"{tmp_path}/recommendations").read(), earlier)
 
     later = refresh(lines)
-    kept = run_sql(plain_sql.RATINGS_MERGE_DELIVERIES, tables).to_pandas()
-    for column, least in (("user_id", 50), ("product_id", 5)):
-        kept = kept[kept.groupby(column).rating.transform("size") >= least]
+    kept = kept_after_merging(tables)
     assert_same_rows(later, best_unrated(FactorModel.load(spark, f"{tmp_path}/models/factor"), kept, 10, 3.5))
 
 
