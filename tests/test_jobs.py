@@ -20,7 +20,7 @@ from marketloom.ratings.plain_sql import KNN_EVALUATION, RATINGS_MOST_ACTIVE
 from marketloom.runtime import together
 from marketloom.sources.store import Table
 from marketloom.sources.tables import read_table
-from tests.support import assert_same_rows, best_unrated, roc_area, run_sql
+from tests.support import all_factor_estimates, assert_same_rows, best_unrated, roc_area, run_sql
 
 QUICK = FactorSetting(factors=4, passes=2)
 
