@@ -37,7 +37,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as shuffled sequences of 2,048 ids, and list each sequence as it is read from its shard."""
     output, layout = fresh_folder(spark, "shards"), training_order.Layout(_END_OF_TEXT)
-    training_order.write_shards(_texts(spark, folder), output, tokenizer_file("byte_bpe_50k.json"), layout)
+    training_order.write_shards(_texts(spark, folder), output, tokenizer_file("byte_bpe_50k.tiktoken"), layout)
     return training_order.read_sequences(spark, output).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
 
 

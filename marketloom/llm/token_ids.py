@@ -1,38 +1,53 @@
-"""Token ids of whole texts from a ``tokenizers`` JSON file, packed as little-endian integers."""
+"""Token ids of whole texts from a ``tokenizers`` JSON or a ``.tiktoken`` file, packed as little-endian integers."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketloom.llm.batches import PerWorker, as_values, from_bytes
+from marketloom.llm.byte_pairs import SPLIT_PATTERN, read_ranks
 from marketloom.llm.words import WordCache
 
 # Every way in which words and white space meet. A tokenizer has to treat this alike whole and word by word.
 _SEAMS = "One two,  three.\n\nFour\tfive 66 it's\n"
 
 
+def _from_definition(definition: str) -> Callable[[list[str]], list[list[int]]]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = True
+    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _from_ranks(tokens: list[bytes]) -> Callable[[list[str]], list[list[int]]]:
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: list(map(encoding.encode_ordinary, texts))
+
+
 class _Encoder:
-    def __init__(self, definition: str, dtype: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, vocabulary: str | list[bytes], dtype: str):
+        self._ids_of = _from_definition(vocabulary) if isinstance(vocabulary, str) else _from_ranks(vocabulary)
         self._dtype = np.dtype(dtype)
         self._cache = WordCache(self.encode_each)
 
     def encode_each(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         decoded = [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        ids, bounds = as_values(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
+        ids, bounds = as_values(pa.array(self._ids_of(decoded), pa.list_(pa.uint32())))
+        if ids.max(initial=0) > np.iinfo(self._dtype).max:
+            raise ValueError(f"the tokenizer's ids do not fit in {self._dtype}")
         return from_bytes(ids.astype(self._dtype), bounds * self._dtype.itemsize)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
@@ -45,11 +60,10 @@ def packed_ids(spark: SparkSession, text: Column | str, tokenizer_path: str, end
     The spelling of a special token inside a text is ordinary text. The tokenizer has to split at white space before
     it merges, as byte-level and word-level BPE do; that lets each distinct word be encoded once.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder, seams = _Encoder(definition, dtype), pa.array([_SEAMS], pa.binary())
-    if max(encoder.tokenizer.get_vocab_size() - 1, end_id) > np.iinfo(dtype).max:
-        raise ValueError(f"the ids of {tokenizer_path} do not fit in {dtype}")
+    is_ranks = tokenizer_path.endswith(".tiktoken")
+    vocabulary = read_ranks(tokenizer_path) if is_ranks else Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder, seams = _Encoder(vocabulary, dtype), pa.array([_SEAMS], pa.binary())
     if not encoder.encode(seams).equals(encoder.encode_each(seams)):
         raise ValueError(f"{tokenizer_path} forms tokens across white space")
-    ids = PerWorker(spark, _Encoder, definition, dtype).column(_Encoder.encode, text, "binary")
+    ids = PerWorker(spark, _Encoder, vocabulary, dtype).column(_Encoder.encode, text, "binary")
     return F.concat(ids, F.lit(np.array(end_id, dtype).tobytes()))

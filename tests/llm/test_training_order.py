@@ -57,7 +57,8 @@ def test_reading_resumes_at_any_slot(spark, written):
 
 def test_files_do_not_depend_on_partitioning_and_damage_is_noticed(spark, written, tmp_path):
     folder, layout = written
-    write_shards(documents(spark, ROWS[::-1]).repartition(3), tmp_path, tokenizer_file(TOKENIZER), LAYOUT, waves=1)
+    same_vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    write_shards(documents(spark, ROWS[::-1]).repartition(3), tmp_path, same_vocabulary, LAYOUT, waves=1)
     for name in map(shard_name, range(layout.n_shards)):
         assert (tmp_path / name).read_bytes() == (folder / name).read_bytes()
 
