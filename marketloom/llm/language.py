@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import literal, mapped, quoted
 from marketloom.llm import subwords
-from marketloom.llm.batches import PerWorker, as_values, from_bytes, run_sums
+from marketloom.llm.batches import PerWorker, from_bytes, run_sums
 from marketloom.llm.frames import unwrapped, wrapped
 from marketloom.llm.words import WordCache
 from marketloom.runtime import collect_at_most
@@ -84,9 +85,9 @@ class LanguageTrainer:
 
         shares = {lang: self.sample_rows / len(counts) / count for lang, count in counts.items()}
         sample = labelled.where(f"draw <= {literal(float(_DRAWS))} * {mapped('lang', shares)}").distinct()
-        found = sample.mapInArrow(self._examples, _EXAMPLES).toArrow()
-        found = found.sort_by([(name, "ascending") for name in ("draw", "lang", "part")])
-        return self._fitted(tuple(sorted(counts)), found.slice(0, 2 * self.sample_rows * (1 + len(_EXCERPT_WORDS))))
+        model = self._fitted(tuple(sorted(counts)), sample.mapInArrow(self._examples, _EXAMPLES).toArrow())
+        pa.default_memory_pool().release_unused()
+        return model
 
     def _examples(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,14 +107,14 @@ class LanguageTrainer:
                 yield {"part": part, "buckets": buckets, "shares": (counts / counts.sum()).astype(np.float32)}
 
     def _fitted(self, languages: tuple[str, ...], found: pa.Table) -> LanguageModel:
-        (buckets, bounds), (shares, _) = (as_values(found[name].combine_chunks()) for name in ("buckets", "shares"))
-        labels = np.array([languages.index(lang) for lang in found["lang"].to_pylist()], np.int64)
-        examples = map(subwords.Example, np.split(buckets, bounds[1:-1]), np.split(shares, bounds[1:-1]), labels)
+        order = pc.sort_indices(found, [(name, "ascending") for name in ("draw", "lang", "part")])
         # Every fifth document of a language is held back with its excerpts, so the rarest language is still learned.
         learned, held, documents = [], [], [0] * len(languages)
-        for example, part in zip(examples, found["part"].to_pylist()):
-            documents[example.label] += part == 0
-            (learned if documents[example.label] % _CALIBRATION_FOLDS else held).append(example)
+        for row in order.to_pylist()[: 2 * self.sample_rows * (1 + len(_EXCERPT_WORDS))]:
+            label = languages.index(found["lang"][row].as_py())
+            example = subwords.Example(*(found[name][row].values.to_numpy() for name in ("buckets", "shares")), label)
+            documents[label] += found["part"][row].as_py() == 0
+            (learned if documents[label] % _CALIBRATION_FOLDS else held).append(example)
 
         shape = len(languages), self.buckets, self.dimensions
         embeddings, output = subwords.train(learned, *shape, self.epochs, self.seed)
