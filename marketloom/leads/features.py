@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import literal, literal_array
+from marketloom.functions.expressions import literal, mapped
 from marketloom.leads.prepare import FLAGS, MEASURES
-from marketloom.runtime import collect_at_most, together
+from marketloom.operators.trees.layout import NO_FLAG, Layout
+from marketloom.runtime import literal_table, measure, together
+from marketloom.settings import BROADCAST_BYTES
 from marketloom.sources.store import Fitted
 
 SCALED = (*MEASURES, "profile_completed_ord")
 PASSED = (*FLAGS, "is_professional")
 ONE_HOT = ("current_occupation", "first_interaction", "last_activity")
 
-# Every category value becomes a feature of every lead. More than this points to an id or free text in the column.
-MAX_CATEGORY_VALUES = 10_000
+# Up to this many values are looked up by an expression, more by a join.
+_LISTED_VALUES = 64
 
 
 @dataclass(frozen=True)
@@ -28,45 +32,59 @@ class LeadEncoder(Fitted):
 
     @classmethod
     def fit(cls, training: DataFrame, keep_first: bool = False) -> LeadEncoder:
-        """A column's first value is implied by the others and gets no feature, unless ``keep_first`` is set."""
+        """A column's first value is implied by the others and gets no feature, unless ``keep_first`` is set.
+
+        The values become part of the model, so together they must be small enough to broadcast.
+        """
         moments = training.selectExpr(*(f"array(avg({name}), stddev_pop({name})) AS {name}" for name in SCALED))
-        values = training.unpivot([], list(ONE_HOT), "name", "value").distinct()
-        scales, found = together(
-            training.sparkSession,
-            moments.first,
-            lambda: collect_at_most(values, MAX_CATEGORY_VALUES, "category values"),
-        )
-        skipped = 0 if keep_first else 1
+        distinct = training.unpivot([], list(ONE_HOT), "name", "value").distinct()
+        scales, values = together(training.sparkSession, moments.first, lambda: measure(distinct))
+        if not values.fits_broadcast:
+            raise ValueError(f"the category values take {values.bytes} bytes, more than {BROADCAST_BYTES.key} allows")
+        found, skipped = values.df.collect(), 0 if keep_first else 1
         categories = {name: sorted(row.value for row in found if row.name == name)[skipped:] for name in ONE_HOT}
         return cls(scales.asDict(), categories)
 
     @property
-    def _features(self) -> dict[str, str]:
-        features = {
+    def _numbers(self) -> dict[str, str]:
+        scaled = {
             name: f"coalesce(({name} - {literal(mean)}) / {literal(deviation or 1.0)}, 0D)"
             for name, (mean, deviation) in self.scales.items()
         }
-        features |= {name: f"double({name})" for name in PASSED}
-        for name, values in self.categories.items():
-            features |= {f"{name}_{value}": f"double({name} = {literal(value)})" for value in values}
-        return features
+        return scaled | {name: f"double({name})" for name in PASSED}
+
+    @property
+    def layout(self) -> Layout:
+        return Layout(len(self._numbers), len(self.categories), sum(map(len, self.categories.values())))
 
     @property
     def names(self) -> list[str]:
-        return list(self._features)
+        return [*self._numbers, *(f"{name}_{value}" for name, values in self.categories.items() for value in values)]
 
     def name_of(self, position: str) -> str:
         """SQL for the name of the feature at ``position``, null if there is none."""
-        return f"get({literal_array(self.names)}, {position})"
+        return f"get(from_json({literal(json.dumps(self.names))}, 'array<string>'), {position})"
 
     def vectors(self, cleaned: DataFrame, *keep: str) -> DataFrame:
-        """The ``keep`` expressions and all ``features`` as one array. Unseen category values give all zeros."""
-        return cleaned.selectExpr(*keep, f"array({', '.join(self._features.values())}) AS features")
+        """The ``keep`` expressions and the ``features``, with one code per category. Unseen values raise no flag."""
+        entries, first = list(self._numbers.values()), self.layout.numbers
+        for name, values in self.categories.items():
+            positions = {value: position for position, value in enumerate(values, first)}
+            if len(values) <= _LISTED_VALUES:
+                code = mapped(name, positions)
+            else:
+                code = f"_{name}_code"
+                codes = literal_table(cleaned.sparkSession, positions.items(), f"{name} string, {code} int")
+                cleaned = cleaned.join(F.broadcast(codes), name, "left")
+            entries.append(f"double(coalesce({code}, {NO_FLAG}))")
+            first += len(values)
+        return cleaned.selectExpr(*keep, f"array({', '.join(entries)}) AS features")
 
     def long_form(self, prepared: DataFrame) -> DataFrame:
-        """One row per lead and feature."""
+        """One row per lead and feature, zeros included."""
+        value = f"{self.layout.value_in('features', 'position')} AS feature_value"
         return (
             self.vectors(prepared, "lead_id", "is_test")
-            .selectExpr("lead_id", "is_test", "posexplode(features) AS (position, feature_value)")
-            .selectExpr("lead_id", f"{self.name_of('position')} AS feature", "is_test", "feature_value")
+            .selectExpr("*", f"explode(sequence(0, {self.layout.width - 1})) AS position")
+            .selectExpr("lead_id", f"{self.name_of('position')} AS feature", "is_test", value)
         )
