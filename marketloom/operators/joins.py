@@ -86,9 +86,42 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         )
         left, right = _to_tiles(left, grid, key, "_down", "_over"), _to_tiles(right, grid, key, "_over", "_down")
         keys += ["_down", "_over"]
-    tasks = task_count(spark, counts.observed["matches"] or 0)
-    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
-    return joined.drop("_down", "_over")
+    return _merge_join(left, right, keys, counts.observed["matches"]).drop("_down", "_over")
+
+
+def tiled_pairs(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """Every two rows that share a ``key``, once. ``member`` is never null and tells the rows of a key apart.
+
+    The other columns come as ``<name>_a`` from the row with the smaller member, and as ``<name>_b`` from the other.
+    Only the tiles on and above the diagonal are joined, which is about half of what ``tiled_join`` would copy and
+    compare. The input is read three times.
+    """
+    side, names = TILE_ROWS.of(rows.sparkSession), [name for name in rows.columns if name != key]
+    counts = measure(
+        rows.groupBy(key).agg(F.expr("count(*) AS _size")).where("_size > 1"),
+        matches=f"sum(double(_size) * (_size + least(_size, {side})) / 2)",
+        crowded=f"count_if(_size > {side})",
+    )
+    as_a, as_b = ([f"{name} AS {name}_{end}" for name in names] for end in "ab")
+    matches, in_order = counts.observed["matches"], f"{member}_a < {member}_b"
+    if not counts.observed["crowded"]:
+        return _merge_join(rows.selectExpr(key, *as_a), rows.selectExpr(key, *as_b), [key], matches).where(in_order)
+
+    grid = counts.df.where(f"_size > {side}").selectExpr(key, f"ceil(_size / {side}) AS _bands")
+    banded = lookup(rows, grid, [key], "left").fillna({"_bands": 1})
+    band = f"pmod(xxhash64({member}), _bands)"
+    left = banded.selectExpr(key, *as_a, f"{band} AS _down", f"explode(sequence({band}, _bands - 1)) AS _over")
+    right = banded.selectExpr(key, *as_b, f"{band} AS _over", f"explode(sequence(0L, {band})) AS _down")
+    met = _merge_join(left, right, [key, "_down", "_over"], matches).where(f"_down < _over OR {in_order}")
+    turned = (
+        f"IF({in_order}, {name}_{end}, {name}_{other}) AS {name}_{end}" for end, other in ("ab", "ba") for name in names
+    )
+    return met.selectExpr(key, *turned)
+
+
+def _merge_join(left: DataFrame, right: DataFrame, keys: list[str], matches: float | None) -> DataFrame:
+    tasks = task_count(left.sparkSession, matches or 0)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
 
 
 def _to_tiles(rows: DataFrame, grid: Sized, key: str, own: str, other: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom import settings
-from marketloom.operators.joins import SALT, keep_frequent, lookup, salt_hot_keys, tiled_join
+from marketloom.operators.joins import SALT, keep_frequent, lookup, salt_hot_keys, tiled_join, tiled_pairs
 from marketloom.operators.ranking import count_up, first_free, latest, running_totals, top_k
 from marketloom.runtime import measure
 from tests.support import CLUSTER_ROUTES, assert_same_rows, physical_plan, session_settings
@@ -55,6 +55,13 @@ def test_tiled_join_is_complete_and_even(spark):
     assert max(loads) < sum(loads) / 5
 
 
+def test_tiled_pairs_come_once_and_in_order(spark, both_routes):
+    rows = spark.range(600).selectExpr("IF(id % 3 = 0, 0, nullif(id % 100, 7)) AS key", "id", "nullif(id % 5, 0) AS v")
+    expected = rows.toDF("key", "id_a", "v_a").join(rows.toDF("key", "id_b", "v_b"), "key").where("id_a < id_b")
+    assert_same_rows(tiled_pairs(rows, "key", "id"), expected)
+    assert tiled_pairs(rows.where("id < 0"), "key", "id").count() == 0
+
+
 def test_keep_frequent(skewed, both_routes):
     rows = skewed.dropna()
     expected = rows.selectExpr("*", "count(*) OVER (PARTITION BY key) AS n").where("n >= 12").drop("n")
