@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,25 @@ from pyspark.sql import functions as F
 from marketloom.functions.expressions import billionths
 from marketloom.operators.joins import lookup, tiled_join
 from marketloom.operators.ranking import count_up, running_totals
-from marketloom.operators.recommend.similarity import MEASURES, pair_sums, sums_for
+from marketloom.operators.recommend.hub_queues import groups_sharing_two, leading_groups, self_join_size
+from marketloom.operators.recommend.similarity import MEASURES, pair_sums, sums_for, sums_of_pairs
 from marketloom.runtime import Sized, materialize, measure
+from marketloom.settings import TASK_ROWS
 
 
 @dataclass(frozen=True)
 class Twins:
-    """The hubs, their ratings, each rater's ``twin`` group and ``position`` in it, and the sums between groups."""
+    """The hubs, their ratings, each rater's ``twin`` group and ``position`` in it, and each group's hub ratings.
+
+    ``meetings`` is the size of the join that pairs up all groups. Searches avoid that join where it is the dearer way.
+    """
 
     hubs: Sized
     ratings: DataFrame
     members: Sized
-    sums: Sized
+    profiles: Sized
+    meetings: float
+    measures: tuple[str, ...]
 
     @classmethod
     def of(cls, ratings: DataFrame, hubs: Sized, measures: Sequence[str]) -> Twins:
@@ -40,11 +48,32 @@ class Twins:
         # A group goes by the number of its first member, whose hub ratings stand for everyone's.
         groups = raters.df.groupBy("fingerprint").agg(F.expr("min(entity) AS twin"))
         grouped = raters.bounding(lookup(raters.df, groups, ["fingerprint"]).drop("fingerprint"))
-        members = measure(running_totals(grouped, ["twin"], ["entity"], position="1"))
+        members = measure(running_totals(grouped, ["twin"], ["entity"], position="1"), groups="count_if(position = 1)")
         firsts = members.bounding(members.df.where("position = 1").select("entity"))
-        between = pair_sums(materialize(lookup(hub_ratings, firsts, ["entity"], "left_semi")), measures, pairs="true")
-        renamed = (f"{name} AS hub_{name}" for name in sums_for(measures))
-        return cls(hubs, hub_ratings, members, measure(between.selectExpr("a AS twin", "b AS other_twin", *renamed)))
+        profiles = measure(lookup(hub_ratings, firsts, ["entity"], "left_semi"))
+        return cls(hubs, hub_ratings, members, profiles, self_join_size(profiles.df, "counterpart"), tuple(measures))
+
+    @property
+    def are_few(self) -> bool:
+        return self.meetings <= TASK_ROWS.of(self.ratings.sparkSession)
+
+    @cached_property
+    def sums(self) -> Sized:
+        """The sums between every two groups that share a hub."""
+        return self._between_groups(pair_sums(self.profiles.df, self.measures, both_ways=True))
+
+    def _sums_covering(self, grouped: DataFrame) -> Sized:
+        """The sums between at least those groups that ``grouped`` brings together."""
+        if self.are_few:
+            return self.sums
+        wanted = measure(grouped.selectExpr("twin AS a", "other_twin AS b").dropna().distinct())
+        if wanted.rows * self.profiles.rows / self.members.observed["groups"] >= self.meetings:
+            return self.sums
+        return self._between_groups(sums_of_pairs(wanted.df, self.profiles, self.measures))
+
+    def _between_groups(self, sums: DataFrame) -> Sized:
+        renamed = (f"{name} AS hub_{name}" for name in sums_for(self.measures))
+        return measure(sums.selectExpr("a AS twin", "b AS other_twin", *renamed))
 
     def with_twin(self, rows: DataFrame, entity: str, twin: str = "twin", how: str = "inner") -> DataFrame:
         """Add the group of the entity in column ``entity`` as column ``twin``."""
@@ -58,27 +87,36 @@ class Twins:
 
     def add_hub_sums(self, pairs: DataFrame, names: Sequence[str]) -> DataFrame:
         """Complete the sums of pairs ``a``, ``b``, so far taken over ordinary counterparts only."""
-        if not (self.members.fits_broadcast and self.sums.fits_broadcast):
+        if not (self.are_few and self.members.fits_broadcast and self.sums.fits_broadcast):
             pairs = materialize(pairs)
         grouped = self.with_twin(self.with_twin(pairs, "a", "twin", "left"), "b", "other_twin", "left")
         totals = {name: F.expr(f"coalesce({name}, 0) + coalesce(hub_{name}, 0)") for name in names}
-        return lookup(grouped, self.sums, ["twin", "other_twin"], "left").withColumns(totals).select(*pairs.columns)
+        summed = lookup(grouped, self._sums_covering(grouped), ["twin", "other_twin"], "left")
+        return summed.withColumns(totals).select(*pairs.columns)
 
-    def front_runners(self, acquainted: DataFrame, k: int) -> DataFrame:
+    def front_runners(self, acquainted: DataFrame, k: int, targets: DataFrame | None = None) -> DataFrame:
         """For each entity, the members of each group that might be among its ``k`` nearest through hubs alone.
 
         ``acquainted`` lists the pairs of ``entity`` and ``neighbour`` that also share an ordinary counterpart. Those
-        have a similarity of their own, so each of them, like the entity itself, makes room for one more.
+        have a similarity of their own, so each of them, like the entity itself, makes room for one more. With
+        ``targets``, pairs of entity and hub, the nearest are sought among the raters of each target instead.
         """
         sizes = self.members.df.where("position = 1").selectExpr("twin AS other_twin", "position_total")
-        related = self.sums.df.select("twin", "other_twin")
-        related = materialize(lookup(related, self.members.bounding(sizes), ["other_twin"]))
         known = self.with_twin(acquainted, "neighbour", "other_twin").groupBy("entity", "other_twin").count()
         wanted = (
-            tiled_join(self.members.df.select("entity", "twin"), related, "twin")
+            lookup(self._groups_to_search(known, k, targets), self.members.bounding(sizes), ["other_twin"])
             .join(known, ["entity", "other_twin"], "left")
             .selectExpr("entity", "other_twin", f"least({k} + 1 + coalesce(count, 0), position_total) AS depth")
         )
         places = count_up(wanted, "depth", "position")
         holders = self.members.df.selectExpr("twin AS other_twin", "position", "entity AS neighbour")
         return lookup(places, self.members.bounding(holders), ["other_twin", "position"]).select("entity", "neighbour")
+
+    def _groups_to_search(self, known: DataFrame, k: int, targets: DataFrame | None) -> DataFrame:
+        """Distinct pairs of an ``entity`` and an ``other_twin`` group that may hold one of its nearest."""
+        members, pair = self.members.df.select("entity", "twin"), ["entity", "other_twin"]
+        close = None if self.are_few else groups_sharing_two(self.profiles.df, self.meetings)
+        if close is None:
+            return tiled_join(members, self.sums.df.select("twin", "other_twin"), "twin").select(pair)
+        known = materialize(tiled_join(members, close, "twin").select(pair).union(known.select(pair)).distinct())
+        return materialize(known.union(leading_groups(self.profiles.df, self.ratings, known, k, targets)).distinct())

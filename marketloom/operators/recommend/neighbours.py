@@ -96,11 +96,11 @@ class Neighbourhood:
             summed = self.twins.add_hub_sums(summed, sums_for(self.measures))
         return summed.where("n_common > 0 OR a = b").selectExpr(*pairs.columns, "n_common", *self._formulas)
 
-    def _shortlist(self, k: int) -> DataFrame:
-        """Pairs among which each entity's ``k`` nearest lie, also within the raters of any one hub."""
+    def _shortlist(self, k: int, at_hubs: DataFrame | None = None) -> DataFrame:
+        """Pairs among which each entity's ``k`` nearest lie: of all, or of the raters of its ``at_hubs``."""
         acquainted = self.sums.selectExpr(_BOTH_WAYS)
         itself = self.twins.members.df.select("entity", "entity")
-        return acquainted.union(self.twins.front_runners(acquainted, k)).union(itself).distinct()
+        return acquainted.union(self.twins.front_runners(acquainted, k, at_hubs)).union(itself).distinct()
 
     def nearest(self, k: int, by: str = "cosine") -> DataFrame:
         """Each entity's ``k`` most similar others, with ``rank``."""
@@ -117,7 +117,7 @@ class Neighbourhood:
         pairs = tiled_join(targets, self.ordinary.selectExpr(*as_rater), "counterpart")
         if self.twins:
             at_hubs = materialize(lookup(targets, self.twins.hubs, ["counterpart"], "left_semi"))
-            shortlisted = tiled_join(at_hubs, materialize(self._shortlist(k)), "entity")
+            shortlisted = tiled_join(at_hubs, materialize(self._shortlist(k, at_hubs)), "entity")
             raters = self.twins.ratings.selectExpr(*as_rater).hint("merge")
             pairs = pairs.unionByName(shortlisted.join(raters, ["counterpart", "neighbour"]))
         return self._scored(pairs)

@@ -9,10 +9,10 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from marketloom.functions.expressions import exprs, ratio
-from marketloom.operators.joins import lookup, tiled_join
+from marketloom.operators.joins import lookup, tiled_join, tiled_pairs
 from marketloom.runtime import Sized, materialize, measure
 
 _SHRINKAGE = 100
@@ -63,27 +63,46 @@ def sums_for(measures: Sequence[str]) -> list[str]:
     return [name for name in _TERMS if name in used]
 
 
+def _aggregates(measures: Sequence[str]) -> list[Column]:
+    return exprs(*(f"sum({_TERMS[name]}) AS {name}" for name in sums_for(measures)))
+
+
+def _values_in(ratings: DataFrame) -> list[str]:
+    return [name for name in ("rating", "residual") if name in ratings.columns]
+
+
 def _as_side(ratings: DataFrame, side: str) -> DataFrame:
-    values = [name for name in ("rating", "residual") if name in ratings.columns]
-    return ratings.selectExpr("counterpart", f"entity AS {side}", *(f"{name} AS {name}_{side}" for name in values))
+    values = (f"{name} AS {name}_{side}" for name in _values_in(ratings))
+    return ratings.selectExpr("counterpart", f"entity AS {side}", *values)
 
 
 def pair_sums(
-    ratings: DataFrame, measures: Sequence[str], pairs: str = "a < b", key: PairKey | None = None
+    ratings: DataFrame, measures: Sequence[str], both_ways: bool = False, key: PairKey | None = None
 ) -> DataFrame:
-    """The sums for the entities ``a`` and ``b`` that share a counterpart and meet the condition ``pairs``.
+    """The sums for the entities ``a < b`` that share a counterpart; with ``both_ways``, also for ``a >= b``.
 
     The raters of a crowded counterpart meet in tiles, spread over the cluster, and are summed before the next shuffle.
     With a ``key``, the result is partitioned by it and holds it as ``pair``.
     """
-    sums = exprs(*(f"sum({_TERMS[name]}) AS {name}" for name in sums_for(measures)))
-    met = tiled_join(_as_side(ratings, "a"), _as_side(ratings, "b"), "counterpart").where(pairs)
+    sums = _aggregates(measures)
+    if both_ways:
+        met = tiled_join(_as_side(ratings, "a"), _as_side(ratings, "b"), "counterpart")
+    else:
+        met = tiled_pairs(ratings.select("counterpart", "entity", *_values_in(ratings)), "counterpart", "entity")
+        met = met.withColumnsRenamed({"entity_a": "a", "entity_b": "b"})
     if key is None:
         return met.groupBy("a", "b").agg(*sums)
     summed = met.groupBy(*exprs(f"{key.of_pair} AS pair")).agg(*sums)
     return summed.selectExpr("*", f"{key.a} AS a", f"{key.b} AS b")
 
 
+def sums_of_pairs(pairs: DataFrame, ratings: Sized, measures: Sequence[str]) -> DataFrame:
+    """The sums for just those of the distinct pairs of ``a`` and ``b`` that share a counterpart."""
+    by_a = tiled_join(pairs, _as_side(ratings.df, "a"), "a")
+    met = lookup(by_a, ratings.bounding(_as_side(ratings.df, "b")), ["b", "counterpart"])
+    return met.groupBy("a", "b").agg(*_aggregates(measures))
+
+
 def all_similarities(ratings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """``a``, ``b``, ``n_common`` and the unrounded measures for every two entities that share a counterpart.
 

@@ -15,7 +15,7 @@ from marketloom.operators.recommend.neighbours import KnnSetting, Neighbourhood
 from marketloom.ratings import plain_sql, queries
 from marketloom.ratings.prepare import PAIR_HASH
 from marketloom.ratings.recommenders import most_similar
-from marketloom.runtime import measure, together
+from marketloom.runtime import literal_table, measure, together
 from tests.support import assert_same_rows, run_sql, session_settings
 
 HUB_ROUTES = {settings.HUB_ROWS.key: 75, settings.TILE_ROWS.key: 200}
@@ -89,6 +89,33 @@ def test_a_best_seller_adds_pairs_in_proportion_to_its_raters(spark):
     assert neighbourhood.nearest(5).count() == 5 * users
 
 
+def test_many_hubs_are_searched_without_pairing_their_raters(spark):
+    # Made-up ratings: each user rates up to three of forty hubs, and a niche product along with two other users.
+    random, users, hubs = np.random.default_rng(5), 1_500, 40
+    rows = [
+        (user, int(product), float(random.choice([2, 5])))
+        for user in range(users)
+        for product in (*random.choice(hubs, random.integers(1, 4), replace=False), hubs + user // 3)
+    ]
+    cells = measure(literal_table(spark, rows, "user_no long, product_no long, rating double"))
+    targets = spark.range(0, users, 2, 1).selectExpr("id AS entity", f"id % {hubs + 1} AS counterpart")
+    models = {name: KnnSetting("user", name, k=2) for name in ("cosine", "msd")}
+
+    def searched(neighbourhood: Neighbourhood) -> list:
+        return together(
+            spark,
+            lambda: neighbourhood.nearest(3, "msd").toArrow(),
+            lambda: neighbourhood.estimates(targets, models).toArrow(),
+        )
+
+    by_all_pairs = searched(Neighbourhood.of(cells, "user", list(models)))
+    with session_settings(spark, {settings.HUB_ROWS.key: 10, settings.TASK_ROWS.key: 50_000}):
+        with_hubs = Neighbourhood.of(cells, "user", list(models))
+        for found, wanted in zip(searched(with_hubs), by_all_pairs):
+            assert_same_rows(found, wanted)
+    assert with_hubs.twins.hubs.rows == hubs and "sums" not in vars(with_hubs.twins)
+
+
 def test_numbers_beyond_32_bits(spark):
     cells = spark.createDataFrame([(2**40, 1, 4.0), (2**41, 1, 2.0), (7, 2, 1.0)], ["user_no", "product_no", "rating"])
     targets = spark.createDataFrame([(2**41, 1)], ["entity", "counterpart"])
@@ -150,7 +177,7 @@ def test_pairs_sharing_two_are_found_without_pairing_a_best_seller_s_raters(spar
     ratings = measure(ratings.selectExpr("*", "1D + pmod(hash(entity, counterpart), 5) AS rating"))
     wanted = similarity.all_similarities(ratings.df, ["cosine", "pearson"]).where("n_common >= 2").toArrow()
 
-    joins, tiled_join = [], similarity.tiled_join
-    monkeypatch.setattr(similarity, "tiled_join", lambda *sides: joins.append(tiled_join(*sides)) or joins[-1])
+    joins, tiled_pairs = [], similarity.tiled_pairs
+    monkeypatch.setattr(similarity, "tiled_pairs", lambda *given: joins.append(tiled_pairs(*given)) or joins[-1])
     assert_same_rows(similarity.similarities_sharing_two(ratings, ["cosine", "pearson"]), wanted)
-    assert len(wanted) > 100 and joins[0].count() < 5 * 300
+    assert len(wanted) > 100 and joins[0].count() < 2 * 300
