@@ -67,6 +67,21 @@ def greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
     return patterns, repeats
 
 
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by Gauss-Jordan elimination.
+
+    ``numpy.linalg.inv`` runs threads that can deadlock in a process that has forked, as one that starts Spark has.
+    """
+    both = np.hstack([matrix, np.eye(len(matrix))])
+    for step in range(len(matrix)):
+        largest = step + np.abs(both[step:, step]).argmax()
+        both[[step, largest]] = both[[largest, step]]
+        pivot_row = both[step] / both[step, step]
+        both -= np.outer(both[:, step], pivot_row)
+        both[step] = pivot_row
+    return both[:, len(matrix) :].copy()
+
+
 def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and their fractional repeats, which meet the demand with the fewest sequences.
 
@@ -75,7 +90,7 @@ def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
     """
     # A slightly uneven demand leaves no ties between leaving patterns, so the method cannot cycle.
     patterns, repeats = greedy_basis(sizes, demand + 1e-6 * np.sqrt(np.arange(2, len(sizes) + 2)), capacity)
-    inverse = np.linalg.inv(patterns.T)
+    inverse = inverted(patterns.T)
     lower_bound = sizes @ demand / capacity
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)

@@ -1,6 +1,9 @@
 import itertools
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -83,3 +86,18 @@ def test_plan_beats_first_fit_decreasing_on_its_worst_case():
     plan = cutting_stock.plan(sizes, demand, 100)
     assert sum(pattern.repeats for pattern in plan) == 9_000
     assert (sum(pattern.repeats * pattern.pieces for pattern in plan) == demand).all()
+
+
+def test_inverse_of_a_matrix_with_an_empty_diagonal():
+    matrix = np.random.default_rng(4).integers(0, 5, (40, 40)) * (1 - np.eye(40, dtype=int))
+    assert cutting_stock.inverted(matrix) @ matrix == pytest.approx(np.eye(40), abs=1e-9)
+
+
+def test_planning_finishes_in_a_process_that_has_forked():
+    script = """
+import subprocess, numpy
+from marketloom.llm.cutting_stock import plan
+subprocess.run(["true"], preexec_fn=lambda: None)
+plan(numpy.arange(1, 257) * 8, numpy.full(256, 5), 2048)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)
