@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.runtime import fresh_folder, releasing_shuffles
 
+# A rename is a round trip to the file system, so many are kept under way.
+_RENAMES_AT_ONCE = 16
+_FILES_PER_STEP = 1_024
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute wide rows once into a compressed table in the shared folder, which lasts as long as the application.
@@ -51,14 +58,24 @@ class Folder:
         with releasing_shuffles(self.spark):
             writer = files.selectExpr("name", value).write.partitionBy("name")
             writer.text(f"{self.path}/{staging}", compression="none", lineSep="\0")
-        for status in self.files.listStatus(self.locate(staging)):
-            key, _, name = status.getPath().getName().partition("=")
-            if key == "name":
-                (part,) = self.files.listStatus(status.getPath())
-                if not self.files.rename(part.getPath(), self.locate(name)):
-                    raise OSError(f"could not commit {self.path}/{name}")
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            for staged in itertools.batched(self._listed(staging), _FILES_PER_STEP):
+                list(pool.map(self._commit, staged))
         self.files.delete(self.locate(staging), True)
 
+    def _listed(self, name: str) -> Iterator:
+        entries = self.files.listStatusIterator(self.locate(name))
+        while entries.hasNext():
+            yield entries.next().getPath()
+
+    def _commit(self, staged) -> None:
+        """Move the one file in a staged ``name=...`` folder to that name."""
+        key, _, name = staged.getName().partition("=")
+        if key == "name":
+            (part,) = self.files.listStatus(staged)
+            if not self.files.rename(part.getPath(), self.locate(name)):
+                raise OSError(f"could not commit {self.path}/{name}")
+
     def read(self, pattern: str) -> DataFrame:
         """``path`` and ``content`` of the files whose names match. A task holds each of its files whole."""
         return self.spark.read.load(self.path, "binaryFile", pathGlobFilter=pattern).select("path", "content")
