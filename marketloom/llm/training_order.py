@@ -117,25 +117,38 @@ def write_shards(
 def read_sequences(spark: SparkSession, path: str) -> DataFrame:
     """Every sequence's slot, number, place in its shard, ``n_tokens`` before filling, and ``ids``.
 
-    A shard with a wrong size or checksum is an error.
+    A missing shard is an error, and so is one with a wrong size or checksum.
     """
     folder = Folder(spark, path)
     layout = Layout(**json.loads(folder.read_note(_LAYOUT)))
-    return folder.read("shard-*.bin").mapInArrow(partial(_sequences, layout), _SEQUENCES)
+    shards = folder.read("shard-*.bin")
+    if (found := shards.count()) != layout.n_shards:
+        raise ValueError(f"{folder.path} holds {found} shards instead of {layout.n_shards}")
+    return shards.mapInArrow(partial(_sequences, layout), _SEQUENCES)
 
 
 def read_from(uri: str, slot: int = 0) -> Iterator[np.ndarray]:
-    """The sequences from ``slot`` on, in training order, for a trainer that has no Spark session."""
+    """The sequences from ``slot`` on, in training order, for a trainer that has no Spark session.
+
+    Each shard's size is checked on opening. One that is read from its start has its checksum checked at its end.
+    """
     files, root = FileSystem.from_uri(uri)
     with files.open_input_stream(f"{root}/{_LAYOUT}") as note:
         layout = Layout(**json.loads(note.read()))
     for shard in range(slot // layout.shard_sequences, layout.n_shards):
         slots = layout.slots_of(shard)
         skipped = min(max(slot - slots.start, 0), len(slots))
-        with files.open_input_file(f"{root}/{shard_name(shard)}") as file:
+        path, checksum = f"{root}/{shard_name(shard)}", 0
+        with files.open_input_file(path) as file:
+            if file.size() != len(slots) * layout.stride + _CHECKSUM_BYTES:
+                raise ValueError(f"{path} is damaged")
             file.seek(skipped * layout.stride)
             for _ in slots[skipped:]:
-                yield np.frombuffer(file.read(layout.stride), layout.dtype, layout.sequence_length)
+                ids = np.frombuffer(file.read(layout.stride), layout.dtype, layout.sequence_length)
+                checksum = zlib.crc32(ids, checksum)
+                yield ids
+            if not skipped and file.read(_CHECKSUM_BYTES) != checksum.to_bytes(_CHECKSUM_BYTES, "little"):
+                raise ValueError(f"{path} is damaged")
 
 
 def _end_to_end(encoded: DataFrame, id_bytes: int) -> DataFrame:

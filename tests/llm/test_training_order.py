@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -55,18 +56,31 @@ def test_reading_resumes_at_any_slot(spark, written):
         assert [ids.tobytes() for ids in read_from(str(folder), slot)] == [row.ids for row in sequences[slot:]]
 
 
-def test_files_do_not_depend_on_partitioning_and_damage_is_noticed(spark, written, tmp_path):
+def test_files_do_not_depend_on_partitioning(spark, written, tmp_path):
     folder, layout = written
     same_vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
     write_shards(documents(spark, ROWS[::-1]).repartition(3), tmp_path, same_vocabulary, LAYOUT, waves=1)
     for name in map(shard_name, range(layout.n_shards)):
         assert (tmp_path / name).read_bytes() == (folder / name).read_bytes()
 
-    (damaged := tmp_path / "damaged").mkdir()
-    (damaged / "layout.json").write_bytes((folder / "layout.json").read_bytes())
-    (damaged / shard_name(0)).write_bytes(b"xx" + (folder / shard_name(0)).read_bytes()[2:])
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("opening", [b"xx", b""], ids=["changed", "shortened"])
+def test_both_readers_notice_a_damaged_shard(spark, written, tmp_path, opening):
+    damaged = shutil.copytree(written[0], tmp_path / "damaged", ignore=shutil.ignore_patterns("*.crc"))
+    (damaged / shard_name(0)).write_bytes(opening + (damaged / shard_name(0)).read_bytes()[2:])
     with pytest.raises(Exception, match="is damaged"):
         read_sequences(spark, damaged).collect()
+    with pytest.raises(ValueError, match="is damaged"):
+        list(read_from(str(damaged)))
+
+
+def test_both_readers_notice_a_missing_shard(spark, written, tmp_path):
+    partial = shutil.copytree(written[0], tmp_path / "partial", ignore=shutil.ignore_patterns(shard_name(2)))
+    with pytest.raises(ValueError, match="shards instead of"):
+        read_sequences(spark, partial)
+    with pytest.raises(FileNotFoundError):
+        list(read_from(str(partial)))
 
 
 def test_a_used_folder_and_narrow_ids_are_refused(spark, written, tmp_path):
