@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.arrays import runs_of, to_lists
 from marketloom.functions.expressions import billionths, exprs, literal, literal_array
 from marketloom.operators.joins import lookup, stack, tiled_join
 from marketloom.operators.ranking import top_k
 from marketloom.operators.recommend.baselines import Baselines
+from marketloom.operators.recommend.entity_blocks import EntityBlocks, block_entries
 from marketloom.operators.recommend.hubs import Twins
 from marketloom.operators.recommend.matrix import CELL, other_side
-from marketloom.operators.recommend.similarity import MEASURES, PACKED_KEY, STRUCT_KEY, PairKey, pair_sums, sums_for
+from marketloom.operators.recommend.rater_lists import RaterLists, heaviest
+from marketloom.operators.recommend.similarity import (
+    MEASURES,
+    PACKED_KEY,
+    STRUCT_KEY,
+    PairKey,
+    pair_sums,
+    sums_for,
+    sums_with_all,
+)
 from marketloom.runtime import Sized, materialize, measure, together
 from marketloom.settings import HUB_ROWS
 
 _BOTH_WAYS = "stack(2, a, b, b, a) AS (entity, neighbour)"
+_AS_RATER = ("counterpart", "entity AS neighbour", "rating")
+_TARGET = ["entity", "counterpart"]
 
 
 class KnnSetting(NamedTuple):
@@ -45,12 +60,13 @@ class Neighbourhood:
     """Who is similar to whom on one side of the matrix.
 
     Similarities are whole numbers of billionths, in a column named after their measure, so equal ones tie exactly.
-    ``sums`` covers the ``ordinary`` ratings; those of hubs, if there are any, are handled through ``twins``.
+    ``sums`` covers the ``ordinary`` ratings; those of hubs, if there are any, are handled through ``twins``. Without
+    twins, searches and estimates run on blocks of entities and never form ``sums``.
     """
 
     ratings: Sized
     ordinary: DataFrame
-    sums: DataFrame
+    raters: Sized
     pair_key: PairKey
     max_pairs: float
     twins: Twins | None
@@ -58,24 +74,32 @@ class Neighbourhood:
 
     @classmethod
     def of(cls, training: Sized, side: str, measures: Sequence[str] = ("cosine",)) -> Neighbourhood:
-        if "pearson_baseline" in measures:
+        if "residual_ab" in sums_for(measures):
             training = Baselines.fit(training, *CELL).residuals(training.df)
         ratings = training.bounding(seen_from(side, training.df.drop("deviation")))
         is_hub = f"count > {HUB_ROWS.of(training.df.sparkSession)}"
         raters = measure(
-            ratings.df.groupBy("counterpart").agg(*exprs("count(*) AS count", "max(entity) AS highest")),
-            hubs=f"count_if({is_hub})",
+            ratings.df.groupBy("counterpart").agg(
+                *exprs("count(*) AS count", "max(entity) AS highest", "min(hash(entity)) AS anchor")
+            ),
+            hub_pairs=f"coalesce(sum(IF({is_hub}, double(count) * count, 0)), 0)",
+            longest="coalesce(max(count), 0)",
             pairs=f"coalesce(sum(IF({is_hub}, 0, double(count) * count)), 0)",
             is_narrow=f"max(highest) < {1 << 31}",
         )
         key = PACKED_KEY if raters.observed["is_narrow"] else STRUCT_KEY
         ordinary, twins = ratings.df, None
-        if raters.observed["hubs"]:
+        # Twins need all ordinary pairs stored. A large matrix avoids that while its hubs at most double the arithmetic.
+        pairs, hub_pairs, longest = (raters.observed[name] for name in ("pairs", "hub_pairs", "longest"))
+        if hub_pairs and (ratings.fits_window or hub_pairs > pairs or longest > block_entries(ratings)):
             twins = Twins.of(ratings.df, measure(raters.df.where(is_hub).select("counterpart")), measures)
             ordinary = materialize(lookup(ratings.df, twins.hubs, ["counterpart"], "left_anti"))
-        sums = pair_sums(ordinary, measures, key=key)
-        sums = materialize(sums) if twins else sums
-        return cls(ratings, ordinary, sums, key, raters.observed["pairs"], twins, tuple(measures))
+        return cls(ratings, ordinary, raters, key, pairs, twins, tuple(measures))
+
+    @cached_property
+    def sums(self) -> DataFrame:
+        sums = pair_sums(self.ordinary, self.measures, key=self.pair_key)
+        return materialize(sums) if self.twins else sums
 
     @property
     def _formulas(self) -> list[str]:
@@ -87,6 +111,19 @@ class Neighbourhood:
         scored = sums.selectExpr("a", "b", "n_common", *self._formulas)
         return scored.selectExpr(_BOTH_WAYS, "n_common", *self.measures)
 
+    def blocks(self, *targets: DataFrame) -> EntityBlocks:
+        return EntityBlocks.of(self.ratings, self.raters, *targets)
+
+    def heavy_links(self, blocks: EntityBlocks) -> DataFrame:
+        """The entities that fit in no block, each with itself and its acquaintances."""
+        sums = sums_with_all(blocks.left_over(self.ratings.df), self.ratings.df, self.measures)
+        return sums.selectExpr("a AS entity", "b AS neighbour", "n_common", *self._formulas)
+
+    def _heavy_candidates(self, blocks: EntityBlocks, targets: DataFrame) -> DataFrame:
+        raters = self.ratings.df.selectExpr(*_AS_RATER)
+        pairs = tiled_join(blocks.left_over(targets.select(*_TARGET)), raters, "counterpart")
+        return pairs.join(self.heavy_links(blocks).hint("merge"), ["entity", "neighbour"])
+
     def _scored(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_common`` and the similarities to pairs of ``entity`` and ``neighbour``, dropping strangers."""
         keyed = pairs.selectExpr("*", "least(entity, neighbour) AS a", "greatest(entity, neighbour) AS b")
@@ -113,17 +150,65 @@ class Neighbourhood:
         The ``k`` most similar are always among them. An entity that has rated the counterpart is its own neighbour.
         """
         targets = targets.select("entity", "counterpart")
-        as_rater = ("counterpart", "entity AS neighbour", "rating")
-        pairs = tiled_join(targets, self.ordinary.selectExpr(*as_rater), "counterpart")
+        pairs = tiled_join(targets, self.ordinary.selectExpr(*_AS_RATER), "counterpart")
         if self.twins:
             at_hubs = materialize(lookup(targets, self.twins.hubs, ["counterpart"], "left_semi"))
             shortlisted = tiled_join(at_hubs, materialize(self._shortlist(k, at_hubs)), "entity")
-            raters = self.twins.ratings.selectExpr(*as_rater).hint("merge")
+            raters = self.twins.ratings.selectExpr(*_AS_RATER).hint("merge")
             pairs = pairs.unionByName(shortlisted.join(raters, ["counterpart", "neighbour"]))
         return self._scored(pairs)
 
     def estimates(self, targets: DataFrame, settings: Mapping[str | int, KnnSetting]) -> DataFrame:
-        return weighted_means(self.candidates(targets, max(setting.k for setting in settings.values())), settings)
+        """The rows of ``weighted_means`` for the distinct targets that have a neighbour."""
+        if self.twins:
+            return weighted_means(self.candidates(targets, max(setting.k for setting in settings.values())), settings)
+        return self.estimates_of_all(targets.select(*_TARGET), settings).where("neighbours > 0")
+
+    def estimates_of_all(self, targets: DataFrame, settings: Mapping[str | int, KnnSetting]) -> DataFrame:
+        """As ``estimates``, for targets without neighbours too, and with all columns of ``targets``."""
+
+        def completed(asked: DataFrame, found: DataFrame) -> DataFrame:
+            by_model = asked.selectExpr("*", f"explode({literal_array(settings)}) AS model")
+            joined = by_model.join(found, [*_TARGET, "model"], "left")
+            return joined.selectExpr(*targets.columns, "model", "coalesce(neighbours, 0) AS neighbours", "estimate")
+
+        if self.twins:
+            return completed(targets, self.estimates(targets, settings))
+        blocks = self.blocks(targets)
+        work = partial(_means_in_block, self.measures, list(settings.values()))
+        schema = f"{targets.schema.toNullable().toDDL()}, _found array<int>, _means array<double>"
+        found = (
+            blocks.meet(blocks.placed(targets), blocks.lists(), work, schema)
+            .selectExpr("*", f"posexplode({literal_array(settings)}) AS (_at, model)")
+            .selectExpr(*targets.columns, "model", "_found[_at] AS neighbours", "nanvl(_means[_at], NULL) AS estimate")
+        )
+        if blocks.heavy:
+            by_joins = weighted_means(self._heavy_candidates(blocks, targets), settings)
+            found = found.union(completed(blocks.left_over(targets), by_joins))
+        return found
+
+
+def _means_in_block(
+    measures: Sequence[str], settings: Sequence[KnnSetting], targets: pa.Table, lists: pa.Table
+) -> Iterator[dict]:
+    """The targets with each setting's number of neighbours and their weighted mean, NaN if they are too few."""
+    found = np.zeros((len(targets), len(settings)), np.int32)
+    means = np.full(found.shape, np.nan)
+    for near in RaterLists(lists, measures).candidates(*(targets[name].to_numpy() for name in _TARGET)):
+        for name in {setting.measure for setting in settings}:
+            sizes = {setting.k for setting in settings if setting.measure == name}
+            positive = np.flatnonzero(near[name] > 0)
+            chosen, ranks = heaviest(near["row"].take(positive), near[name].take(positive), max(sizes))
+            for k in sizes:
+                own = positive.take(chosen[ranks <= k])
+                rows, weights, stars = (near[column].take(own) for column in ("row", name, "rating"))
+                starts, counts = runs_of(rows)
+                models = [place for place, setting in enumerate(settings) if (setting.measure, setting.k) == (name, k)]
+                cells = np.ix_(rows[starts], models)
+                found[cells] = counts[:, None]
+                means[cells] = (np.add.reduceat(weights * stars, starts) / np.add.reduceat(weights, starts))[:, None]
+    means[found < [setting.min_k for setting in settings]] = np.nan
+    yield dict(zip(targets.column_names, targets.columns)) | {"_found": to_lists(found), "_means": to_lists(means)}
 
 
 def weighted_means(candidates: DataFrame, settings: Mapping[str | int, KnnSetting]) -> DataFrame:
@@ -164,18 +249,9 @@ def knn_estimates(
     def estimated(side: str) -> DataFrame:
         own = {model: setting for model, setting in settings.items() if setting.based_on == side}
         neighbourhood = Neighbourhood.of(training, side, sorted({setting.measure for setting in own.values()}))
-        return as_cells(side, neighbourhood.estimates(seen_from(side, targets), own))
+        return as_cells(side, neighbourhood.estimates_of_all(seen_from(side, targets), own))
 
     sides = sorted({setting.based_on for setting in settings.values()})
     found = stack(together(targets.sparkSession, *(partial(estimated, side) for side in sides)))
-    return (
-        targets.selectExpr("*", f"explode({literal_array(settings)}) AS model")
-        .join(found, [*CELL, "model"], "left")
-        .selectExpr(
-            *targets.columns,
-            "model",
-            f"coalesce(estimate, {fallback}) AS estimate",
-            "coalesce(neighbours, 0) AS neighbours",
-            "estimate IS NULL AS is_fallback",
-        )
-    )
+    estimate = f"coalesce(estimate, {fallback}) AS estimate"
+    return found.selectExpr(*targets.columns, "model", estimate, "neighbours", "estimate IS NULL AS is_fallback")

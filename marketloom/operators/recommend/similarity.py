@@ -6,9 +6,11 @@ Every measure is a formula over a few sums, and sums add up across any split of
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from marketloom.functions.expressions import exprs, ratio
@@ -63,6 +65,38 @@ def sums_for(measures: Sequence[str]) -> list[str]:
     return [name for name in _TERMS if name in used]
 
 
+def measures_of_meetings(
+    pairs: np.ndarray, count: int, values: Mapping[str, np.ndarray], measures: Sequence[str]
+) -> dict[str, np.ndarray]:
+    """``n_common`` and the measures in billionths for ``count`` numbered pairs, from the values they have in common.
+
+    The arithmetic follows ``MEASURES`` step by step, so that both round alike.
+    """
+    n = np.bincount(pairs, minlength=count)
+    terms = {name: map(values.get, _TERMS[name].split(" * ")) for name in sums_for(measures) if name != "n_common"}
+    sums = {name: np.bincount(pairs, reduce(np.multiply, term), count) for name, term in terms.items()}
+
+    def divided(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+        return np.divide(numerator, denominator, out=np.zeros(count), where=denominator != 0)
+
+    def cosine(of: str) -> np.ndarray:
+        return divided(sums[f"{of}_ab"], np.sqrt(sums[f"{of}_aa"] * sums[f"{of}_bb"]))
+
+    def pearson() -> np.ndarray:
+        a, b, aa, bb, ab = (sums[f"sum_{name}"] for name in ("a", "b", "aa", "bb", "ab"))
+        spread_a, spread_b = n * aa - a * a, n * bb - b * b
+        varies = (spread_a > 1e-13 * n * aa) & (spread_b > 1e-13 * n * bb)
+        return np.clip(divided(n * ab - a * b, np.sqrt(np.where(varies, spread_a * spread_b, 0))), -1, 1)
+
+    formulas = {
+        "cosine": lambda: np.minimum(cosine("sum"), 1),
+        "msd": lambda: divided(n, n + np.maximum(sums["sum_aa"] + sums["sum_bb"] - 2 * sums["sum_ab"], 0)),
+        "pearson": pearson,
+        "pearson_baseline": lambda: cosine("residual") * (n - 1) / (n - 1 + _SHRINKAGE),
+    }
+    return {"n_common": n} | {name: np.floor(formulas[name]() * 1e9 + 0.5).astype(np.int64) for name in measures}
+
+
 def _aggregates(measures: Sequence[str]) -> list[Column]:
     return exprs(*(f"sum({_TERMS[name]}) AS {name}" for name in sums_for(measures)))
 
@@ -96,6 +130,12 @@ def pair_sums(
     return summed.selectExpr("*", f"{key.a} AS a", f"{key.b} AS b")
 
 
+def sums_with_all(some: DataFrame, ratings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The sums between each entity ``a`` in ``some`` of the ratings and every ``b`` that shares a counterpart with it."""
+    met = tiled_join(_as_side(some, "a"), _as_side(ratings, "b"), "counterpart")
+    return met.groupBy("a", "b").agg(*_aggregates(measures))
+
+
 def sums_of_pairs(pairs: DataFrame, ratings: Sized, measures: Sequence[str]) -> DataFrame:
     """The sums for just those of the distinct pairs of ``a`` and ``b`` that share a counterpart."""
     by_a = tiled_join(pairs, _as_side(ratings.df, "a"), "a")
