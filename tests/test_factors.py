@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from marketloom import settings
-from marketloom.operators.recommend import factor_lists, tuning
+from marketloom.operators.recommend import als, factor_lists, tuning
 from marketloom.operators.recommend.als import factorise
 from marketloom.operators.recommend.factors import FactorModel, FactorSetting
 from marketloom.operators.recommend.matrix import RatingMatrix
@@ -15,7 +15,7 @@ from marketloom.ratings import plain_sql, queries, recommenders
 from marketloom.ratings.prepare import PAIR_HASH, prepare_ratings
 from marketloom.runtime import measure
 from marketloom.sources.tables import RATING_SCALE, read_table
-from tests.support import all_factor_estimates, assert_same_rows, best_unrated, run_sql, session_settings
+from tests.support import all_factor_estimates, assert_same_rows, best_unrated, physical_plan, run_sql, session_settings
 
 QUICK = FactorSetting(factors=4, passes=2)
 
@@ -146,3 +146,21 @@ def test_grid_search_beats_the_mean_without_seeing_its_fold(spark, larger_tables
 
 def test_grid_search_needs_ratings_in_every_fold(spark, three_row_tables):
     assert queries.factor_grid_search(spark, three_row_tables).count() == 0
+
+
+def test_a_grid_is_scored_without_joining_vectors_to_every_pair(matrix):
+    estimates = recommenders.factor_test_estimates(matrix, (1, 2), QUICK)
+    assert "user_factors" not in physical_plan(estimates)
+    found = estimates.toPandas()
+    assert len(found) == 2 * matrix.test.count()
+    assert (found.is_fallback == ((found.user_id == "") | (found.product_id == ""))).all()
+
+
+def test_blocks_that_keep_their_ratings_learn_the_same_vectors(spark):
+    cells = spark.range(90).selectExpr("id div 9 AS user_no", "id % 13 AS product_no", "sin(id) AS deviation")
+    edges, solver = als._edge_blocks(measure(cells), 3, 8), als._Solver("product", 3, 4, (0.1,), 42, False)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    [(_, in_place)], [(_, by_mail)] = (run(edges, solver, [7]) for run in (als._passes_in_place, als._passes_by_mail))
+    found, wanted = (als._unpacked(each, 3, 3, [0.1]) for each in (in_place, by_mail))
+    assert_same_rows(found, wanted, tolerance=1e-5)
+    assert found.count() == 23 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
