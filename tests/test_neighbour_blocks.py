@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from marketloom import settings
-from marketloom.operators.recommend import neighbours
+from marketloom.operators.recommend import neighbour_lists, neighbours
 from marketloom.operators.recommend.matrix import RatingMatrix
 from marketloom.operators.recommend.neighbours import KnnSetting, Neighbourhood, seen_from, weighted_means
 from marketloom.operators.recommend.similarity import MEASURES
-from marketloom.runtime import literal_table
+from marketloom.runtime import literal_table, together
 from tests.support import assert_same_rows, session_settings
 
 # The first user now fits in no block.
@@ -40,3 +42,17 @@ def test_estimates_need_no_table_of_pairs(spark, matrix, monkeypatch):
         assert users.blocks(targets).heavy.rows == 1
         found = users.estimates(targets, models).toArrow()
     assert_same_rows(found, weighted_means(users.candidates(targets, 4), models))
+
+
+def test_lists_need_no_table_of_pairs(spark, matrix, monkeypatch):
+    def lists(side: str, decimals: int | None):
+        setting = KnnSetting(side, k=3, min_k=3)
+        return neighbour_lists.knn_top_products(matrix, setting, 2, decimals=decimals).toArrow()
+
+    both = partial(lists, "user", 1), partial(lists, "product", None)
+    wanted = together(spark, *both)
+    monkeypatch.delattr(neighbours, "pair_sums")
+    monkeypatch.setattr(neighbour_lists, "_FRONT_PER_ENTRY", 2)
+    with session_settings(spark, SMALL_BLOCKS):
+        for found, expected in zip(together(spark, *both), wanted):
+            assert_same_rows(found, expected)
