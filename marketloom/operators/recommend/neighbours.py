@@ -141,8 +141,22 @@ class Neighbourhood:
 
     def nearest(self, k: int, by: str = "cosine") -> DataFrame:
         """Each entity's ``k`` most similar others, with ``rank``."""
-        pairs = self._scored(self._shortlist(k).where("entity != neighbour")) if self.twins else self.acquainted()
-        return top_k(pairs, ["entity"], [F.desc(by), "neighbour"], k)
+        order, measures = [F.desc(by), "neighbour"], self.measures
+        if self.twins:
+            return top_k(self._scored(self._shortlist(k).where("entity != neighbour")), ["entity"], order, k)
+
+        def search(members: pa.Table, lists: pa.Table) -> Iterator[dict]:
+            entities = members["entity"].to_numpy()
+            for links in RaterLists(lists, measures).links(entities):
+                chosen, ranks = heaviest(links["row"], links[by], k)
+                best = {name: column.take(chosen) for name, column in links.items()}
+                yield best | {"entity": entities.take(best["row"]), "rank": ranks}
+
+        blocks, schema = self.blocks(), _whole_numbers("entity", "neighbour", "n_common", *measures)
+        found = blocks.meet(blocks.members(), blocks.lists(), search, f"{schema}, rank int")
+        if blocks.heavy:
+            found = found.union(top_k(self.heavy_links(blocks).where("entity != neighbour"), ["entity"], order, k))
+        return materialize(found)
 
     def candidates(self, targets: DataFrame, k: int) -> DataFrame:
         """For distinct pairs of ``entity`` and ``counterpart``, the neighbours who gave the counterpart a ``rating``.
@@ -188,6 +202,10 @@ class Neighbourhood:
         return found
 
 
+def _whole_numbers(*names: str) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
+
+
 def _means_in_block(
     measures: Sequence[str], settings: Sequence[KnnSetting], targets: pa.Table, lists: pa.Table
 ) -> Iterator[dict]:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from marketloom import settings
+from marketloom.operators.ranking import top_k
 from marketloom.operators.recommend import neighbour_lists, neighbours
 from marketloom.operators.recommend.matrix import RatingMatrix
 from marketloom.operators.recommend.neighbours import KnnSetting, Neighbourhood, seen_from, weighted_means
@@ -56,3 +57,11 @@ def test_lists_need_no_table_of_pairs(spark, matrix, monkeypatch):
     with session_settings(spark, SMALL_BLOCKS):
         for found, expected in zip(together(spark, *both), wanted):
             assert_same_rows(found, expected)
+
+
+def test_nearest_neighbours_need_no_table_of_pairs(spark, matrix, monkeypatch):
+    acquainted = Neighbourhood.of(matrix.training, "user", ["pearson"]).acquainted()
+    wanted = top_k(acquainted, ["entity"], [acquainted.pearson.desc(), "neighbour"], 7).toArrow()
+    monkeypatch.delattr(neighbours, "pair_sums")
+    with session_settings(spark, SMALL_BLOCKS):
+        assert_same_rows(Neighbourhood.of(matrix.training, "user", ["pearson"]).nearest(7, "pearson"), wanted)
