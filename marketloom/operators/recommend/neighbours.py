@@ -172,6 +172,27 @@ class Neighbourhood:
             pairs = pairs.unionByName(shortlisted.join(raters, ["counterpart", "neighbour"]))
         return self._scored(pairs)
 
+    def closest(self, targets: DataFrame, min_rating: float, by: str = "cosine") -> DataFrame:
+        """For distinct targets, the most similar ``neighbour`` whose ``rating`` of the counterpart is high enough."""
+
+        def best_of(candidates: DataFrame) -> DataFrame:
+            eligible = candidates.where(f"rating >= {literal(float(min_rating))}")
+            return top_k(eligible, _TARGET, [F.desc(by), "neighbour"], 1).select(*_TARGET, "neighbour", by, "rating")
+
+        def search(own: pa.Table, lists: pa.Table) -> Iterator[dict]:
+            asked = {name: own[name].to_numpy() for name in _TARGET}
+            for near in RaterLists(lists, [by]).candidates(*asked.values()):
+                eligible = np.flatnonzero(near["rating"] >= min_rating)
+                chosen = eligible[heaviest(near["row"][eligible], near[by][eligible], 1)[0]]
+                best = {name: column[chosen] for name, column in near.items()}
+                yield best | {name: column[best["row"]] for name, column in asked.items()}
+
+        if self.twins:
+            return best_of(self.candidates(targets, 1))
+        blocks, schema = self.blocks(targets), f"{_whole_numbers(*_TARGET, 'neighbour', by)}, rating double"
+        found = blocks.meet(blocks.placed(targets.select(*_TARGET)), blocks.lists(), search, schema)
+        return found.union(best_of(self._heavy_candidates(blocks, targets))) if blocks.heavy else found
+
     def estimates(self, targets: DataFrame, settings: Mapping[str | int, KnnSetting]) -> DataFrame:
         """The rows of ``weighted_means`` for the distinct targets that have a neighbour."""
         if self.twins:

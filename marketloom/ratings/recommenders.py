@@ -7,11 +7,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketloom.functions.expressions import exprs, literal, plausible_time, utc_day
 from marketloom.operators.joins import lookup, stack
-from marketloom.operators.ranking import top_k
 from marketloom.operators.recommend.baselines import Baselines
 from marketloom.operators.recommend.evaluation import estimate_quality
 from marketloom.operators.recommend.factor_lists import factor_top_products
@@ -172,9 +170,9 @@ def explained_lists(model: FactorModel, matrix: RatingMatrix, count: int = LIST_
         lambda: materialize(factor_top_products(model, matrix, count, LIKED_FROM)),
         lambda: Neighbourhood.of(matrix.training, "product"),
     )
-    liked = as_cells("product", products.candidates(seen_from("product", lists), 1)).where(f"rating >= {LIKED_FROM}D")
-    reasons = top_k(liked, CELL, [F.desc("cosine"), "neighbour"], 1).selectExpr(
+    reasons = as_cells("product", products.closest(seen_from("product", lists), LIKED_FROM)).selectExpr(
         *CELL, "neighbour AS liked_product_no", "rating AS liked_rating", "cosine / 1e9 AS similarity"
     )
-    explained = matrix.with_id(matrix.with_ids(lists.join(reasons, CELL, "left")), "product", "liked_product")
+    explained = materialize(lists.join(reasons, CELL, "left"))
+    explained = matrix.with_id(matrix.with_ids(explained), "product", "liked_product")
     return explained.select(*_LIST_COLUMNS, "liked_product_id", "liked_rating", "similarity")

@@ -65,3 +65,13 @@ def test_nearest_neighbours_need_no_table_of_pairs(spark, matrix, monkeypatch):
     monkeypatch.delattr(neighbours, "pair_sums")
     with session_settings(spark, SMALL_BLOCKS):
         assert_same_rows(Neighbourhood.of(matrix.training, "user", ["pearson"]).nearest(7, "pearson"), wanted)
+
+
+def test_the_closest_admirer_needs_no_table_of_pairs(spark, matrix, monkeypatch):
+    targets = seen_from("user", matrix.test)
+    liked = Neighbourhood.of(matrix.training, "user").candidates(targets, 1).where("rating >= 3.5")
+    wanted = top_k(liked, ["entity", "counterpart"], [liked.cosine.desc(), "neighbour"], 1).toArrow()
+    monkeypatch.delattr(neighbours, "pair_sums")
+    with session_settings(spark, SMALL_BLOCKS):
+        found = Neighbourhood.of(matrix.training, "user").closest(targets, 3.5)
+        assert_same_rows(found, wanted.select(found.columns))
