@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import exprs
-from marketloom.operators.joins import lookup
-from marketloom.runtime import Sized, measure, task_count
+from marketloom.operators.joins import SALT, lookup
+from marketloom.runtime import Sized, cached, measure, task_count
 from marketloom.settings import TASK_ROWS
 
 
@@ -38,14 +39,30 @@ class Baselines:
         by_key = {key: ratings.repartition(tasks, key) if is_even else ratings for key in (user, product)}
 
         fitted: dict[str, Sized] = {}
-        for passes_left in reversed(range(passes)):
-            for key, other, damping in ((product, user, product_damping), (user, product, user_damping)):
-                rows = by_key[key]
-                rows = lookup(rows, fitted[other], [other]) if fitted else rows.selectExpr("*", "0D AS bias")
-                means = exprs("count(*) AS n_ratings", f"sum(deviation - bias) / ({damping} + count(*)) AS bias")
-                biases = rows.groupBy(key).agg(*means)
-                can_wait = passes_left and key in fitted and fitted[key].fits_broadcast
-                fitted[key] = fitted[key].bounding(biases) if can_wait else measure(biases)
+        laid_out: dict[str, DataFrame] = {}
+        parts = f"ceil(n_ratings / {TASK_ROWS.of(spark)})"
+
+        def with_biases(key: str, other: str, caches: ExitStack) -> DataFrame:
+            """Biases too many to broadcast go to the ratings, which are salted, sorted and cached for all passes."""
+            biases = fitted[other]
+            if biases.fits_broadcast:
+                return lookup(by_key[key], biases, [other])
+            if other not in laid_out:
+                salt = f"pmod(xxhash64({key}), {parts}) AS {SALT}"
+                salted = lookup(ratings, biases, [other]).selectExpr(*ratings.columns, salt)
+                ordered = salted.repartition(tasks, other, SALT).sortWithinPartitions(other, SALT)
+                laid_out[other] = caches.enter_context(cached(ordered))
+            copies = biases.df.selectExpr(other, "bias", f"explode(sequence(0L, {parts} - 1)) AS {SALT}")
+            return laid_out[other].join(copies.hint("merge"), [other, SALT])
+
+        with ExitStack() as caches:
+            for passes_left in reversed(range(passes)):
+                for key, other, damping in ((product, user, product_damping), (user, product, user_damping)):
+                    rows = with_biases(key, other, caches) if fitted else by_key[key].selectExpr("*", "0D AS bias")
+                    means = exprs("count(*) AS n_ratings", f"sum(deviation - bias) / ({damping} + count(*)) AS bias")
+                    biases = rows.groupBy(key).agg(*means)
+                    can_wait = passes_left and key in fitted and fitted[key].fits_broadcast
+                    fitted[key] = fitted[key].bounding(biases) if can_wait else measure(biases)
         return cls(fitted[user], fitted[product])
 
     def residuals(self, deviations: DataFrame) -> Sized:
