@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from marketloom import settings
 from marketloom.operators import joins
 from marketloom.operators.recommend.baselines import Baselines
 from marketloom.runtime import measure
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, physical_plan, session_settings
 
 
 def test_ratings_are_laid_out_once_when_biases_cannot_be_broadcast(spark, monkeypatch):
@@ -19,3 +21,15 @@ def test_ratings_are_laid_out_once_when_biases_cannot_be_broadcast(spark, monkey
     assert salted == [["product_no"], ["user_no"]]
     assert_same_rows(found.users.df, wanted.users.df)
     assert_same_rows(found.products.df, wanted.products.df)
+
+
+def test_hot_keys_of_residuals_are_counted_without_repeating_a_join(spark, monkeypatch):
+    columns = ("id div 3 AS user_no", "id % 11 AS product_no", "sin(id) AS deviation")
+    deviations = measure(spark.range(120).selectExpr(*columns))
+    fitted = Baselines.fit(deviations, "user_no", "product_no", passes=1)
+    wanted, plans = fitted.residuals(deviations.df), []
+    monkeypatch.setattr(joins, "measure", lambda table: plans.append(table) or measure(table))
+    with session_settings(spark, {settings.BROADCAST_BYTES.key: 100}):
+        assert_same_rows(fitted.residuals(deviations.df).df, wanted.df)
+    counts = [physical_plan(table) for table in plans if isinstance(table, DataFrame)]
+    assert len(counts) == 2 and not any("Join" in plan for plan in counts)
