@@ -164,3 +164,10 @@ def test_blocks_that_keep_their_ratings_learn_the_same_vectors(spark):
     found, wanted = (als._unpacked(each, 3, 3, [0.1]) for each in (in_place, by_mail))
     assert_same_rows(found, wanted, tolerance=1e-5)
     assert found.count() == 23 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_small_communities_are_not_cut_between_blocks(spark):
+    columns = ("id div 4 + 1 AS user_no", "id div 12 * 4 + id % 4 + 1 AS product_no", "0D AS deviation")
+    placed = als._placed(measure(spark.range(7 * 12).selectExpr(*columns)), 3, 30).toPandas()
+    assert len(placed) == 7 * 12 and set(placed.user_block) == {0, 1, 2}
+    assert (placed.user_block == placed.product_block).all()
