@@ -27,6 +27,7 @@ from marketloom.operators.recommend.similarity import (
     STRUCT_KEY,
     PairKey,
     pair_sums,
+    similarities_sharing_two,
     sums_for,
     sums_with_all,
 )
@@ -158,6 +159,28 @@ class Neighbourhood:
             found = found.union(top_k(self.heavy_links(blocks).where("entity != neighbour"), ["entity"], order, k))
         return materialize(found)
 
+    def sharing_two(self) -> DataFrame:
+        """The rows of ``similarities_sharing_two``. On blocks, a pair leaves only the task of its smaller entity."""
+        measures = self.measures
+        if self.twins:
+            return similarities_sharing_two(self.ratings, measures)
+
+        def search(members: pa.Table, lists: pa.Table) -> Iterator[dict]:
+            entities = members["entity"].to_numpy()
+            for links in RaterLists(lists, measures, rounded=False).links(entities):
+                pairs = links | {"a": entities.take(links["row"]), "b": links["neighbour"]}
+                chosen = np.flatnonzero((pairs["a"] < pairs["b"]) & (pairs["n_common"] >= 2))
+                yield {name: column.take(chosen) for name, column in pairs.items()}
+
+        schema = ", ".join([_whole_numbers("a", "b", "n_common"), *(f"{name} double" for name in measures)])
+        blocks = self.blocks()
+        found = blocks.meet(blocks.members(), blocks.lists(), search, schema)
+        if blocks.heavy:
+            sums = sums_with_all(blocks.left_over(self.ratings.df), self.ratings.df, measures)
+            formulas = (f"{MEASURES[name]} AS {name}" for name in measures)
+            found = found.union(sums.where("a < b AND n_common >= 2").selectExpr("a", "b", "n_common", *formulas))
+        return found
+
     def candidates(self, targets: DataFrame, k: int) -> DataFrame:
         """For distinct pairs of ``entity`` and ``counterpart``, the neighbours who gave the counterpart a ``rating``.
 

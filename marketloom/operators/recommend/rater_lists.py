@@ -35,9 +35,9 @@ def heaviest(groups: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarra
 class RaterLists:
     """The ratings of some counterparts. An entity can be compared if all counterparts that it has rated are here."""
 
-    def __init__(self, lists: pa.Table, measures: Sequence[str]):
+    def __init__(self, lists: pa.Table, measures: Sequence[str], rounded: bool = True):
         rows = unlisted(lists.sort_by("counterpart"))
-        self.measures = measures
+        self.measures, self.rounded = measures, rounded
         self.values = {name: rows[name].to_numpy() for name in ("rating", "residual") if name in rows.column_names}
         self.counterparts = rows["counterpart"].to_numpy()
         self.entities, self.rater = np.unique(rows["entity"].to_numpy(), return_inverse=True)
@@ -100,7 +100,7 @@ class RaterLists:
     def _compared(self, slots: np.ndarray, count: int, own: np.ndarray, met: np.ndarray) -> Columns:
         sides = {"a": own, "b": met}
         values = {f"{name}_{end}": column.take(sides[end]) for name, column in self.values.items() for end in sides}
-        return measures_of_meetings(slots, count, values, self.measures)
+        return measures_of_meetings(slots, count, values, self.measures, self.rounded)
 
 
 def _spans(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

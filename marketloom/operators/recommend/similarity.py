@@ -66,11 +66,11 @@ def sums_for(measures: Sequence[str]) -> list[str]:
 
 
 def measures_of_meetings(
-    pairs: np.ndarray, count: int, values: Mapping[str, np.ndarray], measures: Sequence[str]
+    pairs: np.ndarray, count: int, values: Mapping[str, np.ndarray], measures: Sequence[str], rounded: bool = True
 ) -> dict[str, np.ndarray]:
-    """``n_common`` and the measures in billionths for ``count`` numbered pairs, from the values they have in common.
+    """``n_common`` and the measures for ``count`` numbered pairs, from the values they have in common.
 
-    The arithmetic follows ``MEASURES`` step by step, so that both round alike.
+    If ``rounded``, they are in billionths. The arithmetic follows ``MEASURES`` step by step, so that both round alike.
     """
     n = np.bincount(pairs, minlength=count)
     terms = {name: map(values.get, _TERMS[name].split(" * ")) for name in sums_for(measures) if name != "n_common"}
@@ -94,6 +94,8 @@ def measures_of_meetings(
         "pearson": pearson,
         "pearson_baseline": lambda: cosine("residual") * (n - 1) / (n - 1 + _SHRINKAGE),
     }
+    if not rounded:
+        return {"n_common": n} | {name: formulas[name]() for name in measures}
     return {"n_common": n} | {name: np.floor(formulas[name]() * 1e9 + 0.5).astype(np.int64) for name in measures}
 
 

@@ -72,10 +72,17 @@ def baseline_table(prepared: Sized) -> DataFrame:
 
 def baseline_similarity_table(prepared: Sized, side: str) -> DataFrame:
     """Similarity after the offsets are removed. One common rating always shrinks to 0, so such pairs are left out."""
+    columns = (f"{side}_a", f"{side}_b", "n_common", "similarity")
+    if not prepared.fits_window:
+        matrix = RatingMatrix.of(prepared)
+        pairs = Neighbourhood.of(matrix.training, side, ["pearson_baseline"]).sharing_two()
+        pairs = (pairs if matrix.ids(side).fits_broadcast else materialize(pairs)).toDF("a_no", "b_no", *columns[2:])
+        named = matrix.with_id(matrix.with_id(pairs, side, "a"), side, "b")
+        return named.select("a_id", "b_id", *columns[2:]).toDF(*columns)
     deviations, _ = _deviations(prepared)
     residuals = Baselines.fit(deviations, *PAIR).residuals(deviations.df)
     pairs = similarities_sharing_two(residuals.bounding(_as_entities(residuals.df, side)), ["pearson_baseline"])
-    return pairs.toDF(f"{side}_a", f"{side}_b", "n_common", "similarity")
+    return pairs.toDF(*columns)
 
 
 def most_similar(matrix: RatingMatrix, side: str, count: int = 5, measure: str = "cosine") -> DataFrame:

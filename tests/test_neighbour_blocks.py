@@ -9,10 +9,11 @@ import pytest
 
 from marketloom import settings
 from marketloom.operators.ranking import top_k
-from marketloom.operators.recommend import neighbour_lists, neighbours
+from marketloom.operators.recommend import neighbour_lists, neighbours, similarity
 from marketloom.operators.recommend.matrix import RatingMatrix
 from marketloom.operators.recommend.neighbours import KnnSetting, Neighbourhood, seen_from, weighted_means
 from marketloom.operators.recommend.similarity import MEASURES
+from marketloom.ratings.recommenders import baseline_similarity_table
 from marketloom.runtime import literal_table, together
 from tests.support import assert_same_rows, session_settings
 
@@ -75,3 +76,11 @@ def test_the_closest_admirer_needs_no_table_of_pairs(spark, matrix, monkeypatch)
     with session_settings(spark, SMALL_BLOCKS):
         found = Neighbourhood.of(matrix.training, "user").closest(targets, 3.5)
         assert_same_rows(found, wanted.select(found.columns))
+
+
+def test_baseline_similarities_need_no_table_of_pairs(spark, matrix, monkeypatch):
+    prepared = matrix.cells.bounding(matrix.cells.df.drop("user_no", "product_no"))
+    wanted = baseline_similarity_table(prepared, "user").toArrow()
+    monkeypatch.delattr(similarity, "pair_sums")
+    with session_settings(spark, SMALL_BLOCKS):
+        assert_same_rows(baseline_similarity_table(prepared, "user"), wanted)
